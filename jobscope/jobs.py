@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from jobscope import datasets as ds
 from jobscope.operators import joins
 from jobscope.operators.clean import clean_dataset
-from jobscope.plans import reports
+from jobscope.plans import (company_reports, industry_reports, posting_reports, quality_reports,
+                            reports, skill_reports)
 from jobscope.sources.inputs import read_input, typed
 from jobscope.sources.readers import raw_documents
 from jobscope.sources.store import TableStore
@@ -129,3 +130,194 @@ def titles_for_industry(spark: SparkSession, folder: str,
 def salaries_for_industry(spark: SparkSession, folder: str,
                           industry: str | None = DEFAULT_INDUSTRY) -> DataFrame:
     return reports.salaries_for_industry(top_salaries_by_industry(spark, folder), industry)
+
+
+# Posting reports ------------------------------------------------------------
+
+def latest_posting_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """One current version per job id, written as a table keyed by job_id."""
+    store = TableStore.for_session(spark)
+    latest = posting_reports.latest_posting_versions(typed(spark, folder, "job_postings"))
+    return store.replace_table("typed", "latest_posting_versions", latest.repartition("job_id"))
+
+
+def salary_by_title_period(spark: SparkSession, folder: str) -> DataFrame:
+    return posting_reports.salary_by_title_period(typed(spark, folder, "job_postings"))
+
+
+def postings_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    return posting_reports.postings_by_state(typed(spark, folder, "job_postings"))
+
+
+def daily_postings(spark: SparkSession, folder: str) -> DataFrame:
+    return posting_reports.daily_postings(typed(spark, folder, "job_postings"))
+
+
+def weekly_postings_by_work_type(spark: SparkSession, folder: str) -> DataFrame:
+    return posting_reports.weekly_postings_by_work_type(typed(spark, folder, "job_postings"))
+
+
+def views_applies_by_title(spark: SparkSession, folder: str) -> DataFrame:
+    return posting_reports.views_applies_by_title(typed(spark, folder, "job_postings"))
+
+
+def title_variants(spark: SparkSession, folder: str) -> DataFrame:
+    return posting_reports.title_variants(typed(spark, folder, "job_postings"))
+
+
+def approx_top_titles(spark: SparkSession, folder: str) -> DataFrame:
+    return posting_reports.approx_top_titles(typed(spark, folder, "job_postings"))
+
+
+# Industry reports -----------------------------------------------------------
+
+def _postings_and_industries(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    return typed(spark, folder, "job_postings"), typed(spark, folder, "company_industries")
+
+
+def remote_share_by_industry(spark: SparkSession, folder: str) -> DataFrame:
+    return industry_reports.remote_share_by_industry(*_postings_and_industries(spark, folder))
+
+
+def experience_by_industry(spark: SparkSession, folder: str) -> DataFrame:
+    return industry_reports.experience_by_industry(*_postings_and_industries(spark, folder))
+
+
+def postings_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    return industry_reports.postings_rollup(*_postings_and_industries(spark, folder))
+
+
+def time_to_close_by_industry(spark: SparkSession, folder: str) -> DataFrame:
+    return industry_reports.time_to_close_by_industry(*_postings_and_industries(spark, folder))
+
+
+def keyword_postings_by_industry(spark: SparkSession, folder: str,
+                                 keyword: str = "inventory") -> DataFrame:
+    return industry_reports.keyword_postings_by_industry(
+        *_postings_and_industries(spark, folder), keyword=keyword)
+
+
+def median_salary_by_industry(spark: SparkSession, folder: str) -> DataFrame:
+    return industry_reports.median_salary_by_industry(*_postings_and_industries(spark, folder))
+
+
+def approx_salary_quantiles_by_industry(spark: SparkSession, folder: str) -> DataFrame:
+    return industry_reports.approx_salary_quantiles_by_industry(
+        *_postings_and_industries(spark, folder))
+
+
+def approx_distinct_companies_by_industry(spark: SparkSession, folder: str) -> DataFrame:
+    return industry_reports.approx_distinct_companies_by_industry(
+        *_postings_and_industries(spark, folder))
+
+
+def sample_postings_by_industry(spark: SparkSession, folder: str, seed: int = 42) -> DataFrame:
+    return industry_reports.sample_postings_by_industry(
+        *_postings_and_industries(spark, folder), seed=seed)
+
+
+def skill_demand_by_industry(spark: SparkSession, folder: str) -> DataFrame:
+    return industry_reports.skill_demand_by_industry(
+        *_postings_and_industries(spark, folder), typed(spark, folder, "job_skills"))
+
+
+def benefits_by_industry(spark: SparkSession, folder: str) -> DataFrame:
+    return industry_reports.benefits_by_industry(
+        *_postings_and_industries(spark, folder), typed(spark, folder, "benefits"))
+
+
+# Skills, benefits and posting industries ------------------------------------
+
+def postings_per_skill(spark: SparkSession, folder: str) -> DataFrame:
+    return skill_reports.postings_per_skill(typed(spark, folder, "job_postings"),
+                                            typed(spark, folder, "job_skills"))
+
+
+def skill_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    return skill_reports.skill_pairs(typed(spark, folder, "job_skills"))
+
+
+def skill_association_rules(spark: SparkSession, folder: str) -> DataFrame:
+    return skill_reports.skill_association_rules(typed(spark, folder, "job_skills"))
+
+
+def skill_communities(spark: SparkSession, folder: str) -> DataFrame:
+    return skill_reports.skill_communities(typed(spark, folder, "job_skills"))
+
+
+def benefit_prevalence(spark: SparkSession, folder: str) -> DataFrame:
+    return skill_reports.benefit_prevalence(typed(spark, folder, "job_postings"),
+                                            typed(spark, folder, "benefits"))
+
+
+def job_industry_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return skill_reports.job_industry_counts(typed(spark, folder, "job_postings"),
+                                             typed(spark, folder, "job_industries"))
+
+
+# Company reports ------------------------------------------------------------
+
+def top_companies_by_postings(spark: SparkSession, folder: str) -> DataFrame:
+    return company_reports.top_companies_by_postings(typed(spark, folder, "job_postings"),
+                                                     typed(spark, folder, "companies"))
+
+
+def latest_company_headcount(spark: SparkSession, folder: str) -> DataFrame:
+    return company_reports.latest_company_headcount(typed(spark, folder, "employee_counts"))
+
+
+def company_growth(spark: SparkSession, folder: str) -> DataFrame:
+    return company_reports.company_growth(typed(spark, folder, "employee_counts"))
+
+
+def headcount_at_posting(spark: SparkSession, folder: str) -> DataFrame:
+    return company_reports.headcount_at_posting(typed(spark, folder, "job_postings"),
+                                                typed(spark, folder, "employee_counts"))
+
+
+def company_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    """One profile per company, written as a table keyed by company_id."""
+    profiles = company_reports.company_profiles(
+        typed(spark, folder, "companies"), typed(spark, folder, "company_industries"),
+        typed(spark, folder, "company_specialities"), typed(spark, folder, "employee_counts"),
+        typed(spark, folder, "job_postings"))
+    store = TableStore.for_session(spark)
+    return store.replace_table("typed", "company_profiles", profiles)
+
+
+def speciality_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return company_reports.speciality_counts(typed(spark, folder, "company_specialities"))
+
+
+def industry_name_variants(spark: SparkSession, folder: str) -> DataFrame:
+    return company_reports.industry_name_variants(typed(spark, folder, "company_industries"))
+
+
+# Data quality ---------------------------------------------------------------
+
+def orphan_postings(spark: SparkSession, folder: str) -> DataFrame:
+    return quality_reports.orphan_postings(typed(spark, folder, "job_postings"),
+                                           typed(spark, folder, "companies"))
+
+
+def orphan_child_rows(spark: SparkSession, folder: str) -> DataFrame:
+    children = {name: typed(spark, folder, name)
+                for name in ("benefits", "job_skills", "job_industries")}
+    return quality_reports.orphan_child_rows(typed(spark, folder, "job_postings"), children)
+
+
+def duplicate_keys_report(spark: SparkSession, folder: str) -> DataFrame:
+    tables = {spec.name: (typed(spark, folder, spec.name), spec.key) for spec in ds.ALL}
+    return quality_reports.duplicate_keys_report(tables)
+
+
+def column_null_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return quality_reports.column_null_profile(typed(spark, folder, "job_postings"))
+
+
+def duplicate_descriptions(spark: SparkSession, folder: str) -> DataFrame:
+    return quality_reports.duplicate_descriptions(typed(spark, folder, "job_postings"))
+
+
+def near_duplicate_postings(spark: SparkSession, folder: str) -> DataFrame:
+    return quality_reports.near_duplicate_postings(typed(spark, folder, "job_postings"))

@@ -105,3 +105,20 @@ def postings_with_company(postings: DataFrame, companies: DataFrame,
     left = keyed_postings(postings, list(posting_columns))
     right = companies.select("company_id", *company_columns).where(F.col("company_id").isNotNull())
     return salted_join(left, right, "company_id", hot=hot)
+
+
+def industry_totals(postings: DataFrame, industries: DataFrame, measures: dict[str, Column],
+                    posting_columns: tuple[str, ...] = (), keys: tuple[str, ...] = ()) -> DataFrame:
+    """Sum additive per-posting ``measures`` over posting-industry pairs, per industry.
+
+    Equivalent to summing over ``postings_with_industry`` rows, but postings are first
+    aggregated per company (and ``keys``), so the join sees one row per company group
+    and the largest employers cost no more than any other company.  Each measure must
+    be a non-NULL number per posting row.  Output: ``industry``, ``keys``, measures."""
+    needed = sorted(set(posting_columns) | set(keys))
+    keyed = keyed_postings(postings, needed)
+    per_company = keyed.groupBy("company_id", *keys).agg(
+        *[F.sum(expr).alias(name) for name, expr in measures.items()])
+    links = industries.select("company_id", "industry").where(F.col("company_id").isNotNull())
+    return per_company.join(links, "company_id").groupBy("industry", *keys).agg(
+        *[F.sum(name).alias(name) for name in measures])
