@@ -9,14 +9,16 @@ the same SQL that defines the published report views.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from jobscope import datasets as ds
 from jobscope.operators import joins
-from jobscope.operators.clean import clean_dataset
+from jobscope.operators.clean import clean_dataset, clean_json_members
 from jobscope.plans import (company_reports, industry_reports, posting_reports, quality_reports,
                             reports, skill_reports)
 from jobscope.sources.inputs import read_input, typed
-from jobscope.sources.readers import raw_documents
+from jobscope.plans import refresh
+from jobscope.sources.readers import load_json_dataset, raw_documents, read_json_arrays
 from jobscope.sources.store import TableStore
 
 DEFAULT_INDUSTRY = "Staffing and Recruiting"
@@ -321,3 +323,48 @@ def duplicate_descriptions(spark: SparkSession, folder: str) -> DataFrame:
 
 def near_duplicate_postings(spark: SparkSession, folder: str) -> DataFrame:
     return quality_reports.near_duplicate_postings(typed(spark, folder, "job_postings"))
+
+
+# Loads and the report layer --------------------------------------------------
+
+def load_json_records(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Load a JSON-born input's records (one per row of ``raw_data``) into its raw
+    table: valid JSON becomes a variant document, the rest is set aside and counted."""
+    store = TableStore.for_session(spark)
+    records = read_input(spark, folder, name).select(F.col("raw_data").alias("record"))
+    table, _ = load_json_dataset(store, ds.BY_NAME[name], records)
+    return table
+
+
+def load_companies(spark: SparkSession, folder: str) -> DataFrame:
+    return load_json_records(spark, folder, "companies")
+
+
+def load_company_industries(spark: SparkSession, folder: str) -> DataFrame:
+    return load_json_records(spark, folder, "company_industries")
+
+
+def load_company_specialities(spark: SparkSession, folder: str) -> DataFrame:
+    return load_json_records(spark, folder, "company_specialities")
+
+
+def load_job_industries(spark: SparkSession, folder: str) -> DataFrame:
+    return load_json_records(spark, folder, "job_industries")
+
+
+def publish_report_views(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the typed tables the reports read, define the five report views over
+    them, and return (report, rows) as the views read now."""
+    store = TableStore.for_session(spark)
+    for name in ("job_postings", "companies", "company_industries"):
+        build_typed_table(spark, folder, name, store)
+    names = refresh.publish_report_views(store)
+    rows = [(name, store.table("report", name).count()) for name in names]
+    return spark.createDataFrame(rows, "report string, rows bigint")
+
+
+def typed_from_json_arrays(spark: SparkSession, paths: str | list[str], name: str) -> DataFrame:
+    """Typed rows of a JSON-born dataset read from files that each hold one outer
+    array of documents (or a bare document, or ``[]``)."""
+    spec = ds.BY_NAME[name]
+    return clean_json_members(read_json_arrays(spark, paths, spec.columns), spec)

@@ -6,12 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobscope.operators import joins
+from jobscope.operators.clean import with_typed_duckdb
 from jobscope.operators.ranking import global_top_k
 from jobscope.operators.text import industry_form, speciality_form
 
-ONE = F.lit(1)
-
-
 def _company_names(companies: DataFrame) -> DataFrame:
     """One name per non-NULL company id (a non-NULL one when any row has it)."""
     return companies.where(F.col("company_id").isNotNull()).groupBy("company_id").agg(
@@ -21,7 +19,7 @@ def _company_names(companies: DataFrame) -> DataFrame:
 def posting_counts_by_company(postings: DataFrame) -> DataFrame:
     """(company_id, nb_offres): posting rows per company id read from company_name."""
     return joins.keyed_postings(postings, []).groupBy("company_id").agg(
-        F.count(ONE).alias("nb_offres"))
+        F.count(F.lit(1)).alias("nb_offres"))
 
 
 def top_companies_by_postings(postings: DataFrame, companies: DataFrame, k: int = 20) -> DataFrame:
@@ -42,7 +40,7 @@ def _snapshot_order(prefix: str = "") -> list:
 def latest_company_headcount(counts: DataFrame) -> DataFrame:
     """Each company's latest snapshot (latest time, then greatest counts; NULLs lowest)."""
     best = F.max(F.struct(*_snapshot_order()))
-    agg = counts.groupBy("company_id").agg(best.alias("s"), F.count(ONE).alias("snapshots"))
+    agg = counts.groupBy("company_id").agg(best.alias("s"), F.count(F.lit(1)).alias("snapshots"))
     return agg.select("company_id", "s.time_recorded", "s.employee_count", "s.follower_count",
                       F.col("snapshots").cast("bigint"))
 
@@ -140,3 +138,56 @@ def industry_name_variants(industries: DataFrame) -> DataFrame:
         F.array_sort(F.collect_set("industry")).alias("spellings"),
         F.count_distinct("company_id").alias("companies"),
     ).select(F.col("form").alias("industry"), "spellings", "companies")
+
+
+# Reference SQL (DuckDB) over views named like the input tables ------------------
+
+_COMPANY_ID = "CAST(CAST(trim(company_name) AS DECIMAL(38,0)) AS BIGINT)"
+
+TOP_COMPANIES_BY_POSTINGS_DUCKDB = with_typed_duckdb(jp="job_postings", c="companies") + f"""
+, counts AS (SELECT {_COMPANY_ID} AS company_id, count(*) AS nb_offres FROM jp
+             WHERE company_name IS NOT NULL GROUP BY 1),
+ranked AS (SELECT *, row_number() OVER (ORDER BY nb_offres DESC, company_id ASC) AS rang FROM counts)
+SELECT r.company_id, r.nb_offres, r.rang, (SELECT min(name) FROM c WHERE c.company_id = r.company_id) AS name
+FROM ranked r WHERE rang <= 20"""
+
+LATEST_COMPANY_HEADCOUNT_DUCKDB = with_typed_duckdb(ec="employee_counts") + """
+, ranked AS (SELECT *, row_number() OVER (PARTITION BY company_id ORDER BY time_recorded DESC NULLS LAST,
+                 employee_count DESC NULLS LAST, follower_count DESC NULLS LAST) AS r,
+                 count(*) OVER (PARTITION BY company_id) AS snapshots FROM ec)
+SELECT company_id, time_recorded, employee_count, follower_count, snapshots FROM ranked WHERE r = 1"""
+
+COMPANY_GROWTH_DUCKDB = with_typed_duckdb(ec="employee_counts") + """
+, last_ AS (SELECT *, row_number() OVER (PARTITION BY company_id ORDER BY time_recorded DESC NULLS LAST,
+                 employee_count DESC NULLS LAST, follower_count DESC NULLS LAST) AS r FROM ec),
+first_ AS (SELECT *, row_number() OVER (PARTITION BY company_id ORDER BY time_recorded ASC,
+                 employee_count DESC NULLS LAST, follower_count DESC NULLS LAST) AS r
+           FROM ec WHERE time_recorded IS NOT NULL),
+times AS (SELECT company_id FROM ec GROUP BY 1 HAVING count(DISTINCT time_recorded) >= 2)
+SELECT t.company_id, f.time_recorded AS first_time, f.employee_count AS first_count,
+       l.time_recorded AS last_time, l.employee_count AS last_count,
+       l.employee_count - f.employee_count AS growth,
+       CASE WHEN f.employee_count <> 0 THEN (l.employee_count - f.employee_count) / f.employee_count END
+         AS growth_rate
+FROM times t JOIN first_ f ON f.company_id = t.company_id AND f.r = 1
+JOIN last_ l ON l.company_id = t.company_id AND l.r = 1"""
+
+HEADCOUNT_AT_POSTING_DUCKDB = with_typed_duckdb(jp="job_postings", ec="employee_counts") + f"""
+, p AS (SELECT row_number() OVER () AS rid, job_id, {_COMPANY_ID} AS company_id, listed_time
+        FROM jp WHERE company_name IS NOT NULL),
+m AS (SELECT p.rid, ec.time_recorded, ec.employee_count,
+             row_number() OVER (PARTITION BY p.rid ORDER BY ec.time_recorded DESC,
+                                ec.employee_count DESC NULLS LAST, ec.follower_count DESC NULLS LAST) AS r
+      FROM p JOIN ec ON ec.company_id = p.company_id AND ec.time_recorded <= p.listed_time)
+SELECT p.job_id, p.company_id, p.listed_time, m.time_recorded AS snapshot_time, m.employee_count
+FROM p LEFT JOIN m ON m.rid = p.rid AND m.r = 1"""
+
+SPECIALITY_COUNTS_DUCKDB = with_typed_duckdb(cs="company_specialities") + """
+SELECT lower(trim(speciality)) AS speciality, count(DISTINCT company_id) AS companies,
+       count(DISTINCT speciality) AS spellings
+FROM cs WHERE speciality IS NOT NULL GROUP BY 1"""
+
+INDUSTRY_NAME_VARIANTS_DUCKDB = with_typed_duckdb(ci="company_industries") + """
+SELECT lower(trim(regexp_replace(replace(industry, '&', 'and'), '\\s+', ' ', 'g'))) AS industry,
+       list_sort(list(DISTINCT industry)) AS spellings, count(DISTINCT company_id) AS companies
+FROM ci WHERE industry IS NOT NULL GROUP BY 1"""

@@ -5,17 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from jobscope.operators.clean import with_typed_duckdb
 from jobscope.operators.text import title_form
 
-ONE = F.lit(1)
-
-
 def latest_posting_versions(postings: DataFrame) -> DataFrame:
     """One current version per job id: the latest listing (NULL earliest), then the
     most views (NULL lowest); with version counts and the first listing time."""
     chosen = F.max(F.struct("listed_time", "views", "title", "company_name"))
     agg = postings.where(F.col("job_id").isNotNull()).groupBy("job_id").agg(
-        chosen.alias("v"), F.count(ONE).alias("versions"),
+        chosen.alias("v"), F.count(F.lit(1)).alias("versions"),
         F.min("listed_time").alias("first_listed_time"))
     return agg.select("job_id", "v.listed_time", "v.views", "v.title", "v.company_name",
                       F.col("versions").cast("bigint"), "first_listed_time")
@@ -26,7 +24,7 @@ def salary_by_title_period(postings: DataFrame) -> DataFrame:
     stated = postings.where(F.col("min_salary").isNotNull() | F.col("med_salary").isNotNull()
                             | F.col("max_salary").isNotNull())
     return stated.groupBy("title", "pay_period", "currency").agg(
-        F.count(ONE).alias("postings"),
+        F.count(F.lit(1)).alias("postings"),
         F.min("min_salary").alias("min_salary"),
         F.max("max_salary").alias("max_salary"),
         F.avg("med_salary").alias("mean_med_salary"),
@@ -49,7 +47,7 @@ def state_of_location(location: str = "location") -> F.Column:
 def postings_by_state(postings: DataFrame) -> DataFrame:
     """Posting rows per US state read from the location, largest first."""
     return (postings.select(state_of_location().alias("state")).groupBy("state")
-            .agg(F.count(ONE).alias("nb_offres"))
+            .agg(F.count(F.lit(1)).alias("nb_offres"))
             .orderBy(F.col("nb_offres").desc(), F.col("state").asc_nulls_last()))
 
 
@@ -58,7 +56,7 @@ def daily_postings(postings: DataFrame) -> DataFrame:
     listed = postings.where(F.col("listed_time").isNotNull()).select(
         F.to_date("listed_time").alias("listed_date"), "job_id")
     return (listed.groupBy("listed_date")
-            .agg(F.count(ONE).alias("posting_rows"), F.count_distinct("job_id").alias("postings"))
+            .agg(F.count(F.lit(1)).alias("posting_rows"), F.count_distinct("job_id").alias("postings"))
             .orderBy("listed_date"))
 
 
@@ -67,7 +65,7 @@ def weekly_postings_by_work_type(postings: DataFrame) -> DataFrame:
     listed = postings.where(F.col("listed_time").isNotNull()).select(
         F.to_date(F.date_trunc("week", F.col("listed_time"))).alias("week_start"),
         "formatted_work_type")
-    return listed.groupBy("week_start", "formatted_work_type").agg(F.count(ONE).alias("nb_offres"))
+    return listed.groupBy("week_start", "formatted_work_type").agg(F.count(F.lit(1)).alias("nb_offres"))
 
 
 def views_applies_by_title(postings: DataFrame) -> DataFrame:
@@ -75,7 +73,7 @@ def views_applies_by_title(postings: DataFrame) -> DataFrame:
     where both are known."""
     both = F.col("views").isNotNull() & F.col("applies").isNotNull()
     agg = postings.groupBy("title").agg(
-        F.count(ONE).alias("postings"),
+        F.count(F.lit(1)).alias("postings"),
         F.sum("views").alias("views"),
         F.sum("applies").alias("applies"),
         F.sum(F.when(both, F.col("views"))).alias("_v"),
@@ -89,7 +87,7 @@ def title_variants(postings: DataFrame) -> DataFrame:
     """Titles merged by normal form (NFKC, spacing, case): raw spellings, distinct
     postings and rows.  The normal form is computed once per distinct raw title."""
     per_title = postings.where(F.col("title").isNotNull()).groupBy("title", "job_id").agg(
-        F.count(ONE).alias("rows"))
+        F.count(F.lit(1)).alias("rows"))
     forms = per_title.select("title").distinct().select("title", title_form("title").alias("form"))
     merged = per_title.join(forms, "title").where(F.col("form") != "")
     return merged.groupBy("form").agg(
@@ -115,6 +113,49 @@ def approx_top_titles(postings: DataFrame, share: float = 0.01, slack: float = 0
     if not candidates:
         return postings.sparkSession.createDataFrame([], "title string, postings_estimate double")
     counted = titles.where(F.col("title").isin(candidates)).groupBy("title").agg(
-        F.count(ONE).alias("n"))
+        F.count(F.lit(1)).alias("n"))
     return counted.where(F.col("n") > share * total).select(
         "title", F.col("n").cast("double").alias("postings_estimate"))
+
+
+# Reference SQL (DuckDB) over views named like the input tables ------------------
+
+_JP = with_typed_duckdb(jp="job_postings")
+
+LATEST_POSTING_VERSIONS_DUCKDB = _JP + """
+SELECT job_id,
+       max(listed_time) AS listed_time,
+       arg_max(views, (listed_time IS NOT NULL, listed_time, views IS NOT NULL, views)) AS views,
+       count(*) AS versions, min(listed_time) AS first_listed_time
+FROM jp GROUP BY job_id"""
+
+SALARY_BY_TITLE_PERIOD_DUCKDB = _JP + """
+SELECT title, pay_period, currency, count(*) AS postings, min(min_salary) AS min_salary,
+       max(max_salary) AS max_salary, avg(med_salary) AS mean_med_salary
+FROM jp WHERE min_salary IS NOT NULL OR med_salary IS NOT NULL OR max_salary IS NOT NULL
+GROUP BY title, pay_period, currency"""
+
+POSTINGS_BY_STATE_DUCKDB = _JP + """
+, s AS (SELECT CASE
+    WHEN regexp_matches(location, '^[A-Z]{2}, United States$') THEN substr(location, 1, 2)
+    WHEN regexp_matches(location, '^.*, [A-Z]{2}$') THEN substr(location, length(location) - 1, 2)
+  END AS state FROM jp)
+SELECT state, count(*) AS nb_offres FROM s GROUP BY state
+ORDER BY nb_offres DESC, state ASC NULLS LAST"""
+
+DAILY_POSTINGS_DUCKDB = _JP + """
+SELECT CAST(listed_time AS DATE) AS listed_date, count(*) AS posting_rows,
+       count(DISTINCT job_id) AS postings
+FROM jp WHERE listed_time IS NOT NULL GROUP BY 1 ORDER BY 1"""
+
+WEEKLY_POSTINGS_BY_WORK_TYPE_DUCKDB = _JP + """
+SELECT CAST(date_trunc('week', listed_time) AS DATE) AS week_start, formatted_work_type,
+       count(*) AS nb_offres
+FROM jp WHERE listed_time IS NOT NULL GROUP BY 1, 2"""
+
+VIEWS_APPLIES_BY_TITLE_DUCKDB = _JP + """
+SELECT title, count(*) AS postings, sum(views) AS views, sum(applies) AS applies,
+       CASE WHEN sum(views) FILTER (WHERE views IS NOT NULL AND applies IS NOT NULL) <> 0
+            THEN sum(applies) FILTER (WHERE views IS NOT NULL AND applies IS NOT NULL)
+                 / sum(views) FILTER (WHERE views IS NOT NULL AND applies IS NOT NULL) END AS apply_rate
+FROM jp GROUP BY title"""

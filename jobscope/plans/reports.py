@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobscope.functions.columns import integer_rule_sql
+from jobscope.operators.clean import with_typed_duckdb
 
 COMPANY_ID = integer_rule_sql("company_name")
 
@@ -200,3 +201,69 @@ def salaries_for_industry(salaries_report: DataFrame, industry: str | None) -> D
 def report_series(report: DataFrame, label: str, value: str) -> DataFrame:
     """The (label, value) pairs behind a bar chart of a report."""
     return report.select(label, value)
+
+
+# Reference SQL (DuckDB) over views named like the input tables ------------------
+
+_COMPANY_ID_DUCKDB = "CAST(CAST(trim(jp.company_name) AS DECIMAL(38,0)) AS BIGINT)"
+_PAIRS_DUCKDB = (with_typed_duckdb(jp="job_postings", ci="company_industries")
+                 + f", pairs AS (SELECT jp.*, ci.company_id AS ci_company_id, ci.industry "
+                   f"FROM jp JOIN ci ON {_COMPANY_ID_DUCKDB} = ci.company_id)")
+
+POSTINGS_WITH_INDUSTRY_DUCKDB = _PAIRS_DUCKDB + """
+SELECT job_id, ci_company_id AS company_id, title, industry, med_salary, formatted_work_type
+FROM pairs"""
+
+POSTINGS_WITH_COMPANY_DUCKDB = with_typed_duckdb(jp="job_postings", c="companies") + f"""
+SELECT jp.job_id, jp.title, c.company_id, c.name, c.company_size, c.state, c.city
+FROM jp JOIN c ON {_COMPANY_ID_DUCKDB} = c.company_id"""
+
+TOP_TITLES_BY_INDUSTRY_DUCKDB = _PAIRS_DUCKDB + """
+, ranked AS (
+  SELECT industry, title, COUNT(*) AS nb_offres,
+         ROW_NUMBER() OVER (PARTITION BY industry ORDER BY COUNT(*) DESC, title ASC NULLS LAST) AS rang
+  FROM pairs GROUP BY industry, title)
+SELECT industry, title, nb_offres, rang FROM ranked WHERE rang <= 10"""
+
+TOP_SALARIES_BY_INDUSTRY_DUCKDB = _PAIRS_DUCKDB + """
+, sums AS (
+  SELECT industry, title,
+         SUM(CAST(CAST(med_salary AS DECIMAL(24,6)) * 1000000 AS HUGEINT)) AS u, COUNT(*) AS n
+  FROM pairs WHERE med_salary IS NOT NULL GROUP BY industry, title),
+ranked AS (
+  SELECT industry, title, u, n,
+         ROW_NUMBER() OVER (PARTITION BY industry ORDER BY u / n DESC, title ASC NULLS LAST) AS rang
+  FROM sums)
+SELECT industry, title,
+       CAST(sign(u) * ((abs(u) + 5000 * n) // (10000 * n)) AS DOUBLE) / 100 AS salaire_moyen, rang
+FROM ranked WHERE rang <= 10"""
+
+POSTINGS_BY_COMPANY_SIZE_DUCKDB = with_typed_duckdb(jp="job_postings", c="companies") + f"""
+SELECT c.company_size, COUNT(jp.job_id) AS nb_offres
+FROM jp JOIN c ON {_COMPANY_ID_DUCKDB} = c.company_id
+GROUP BY c.company_size ORDER BY c.company_size ASC NULLS LAST"""
+
+POSTINGS_BY_INDUSTRY_DUCKDB = _PAIRS_DUCKDB + """
+SELECT industry, COUNT(job_id) AS nb_offres FROM pairs
+GROUP BY industry ORDER BY nb_offres DESC, industry ASC NULLS LAST"""
+
+POSTINGS_BY_WORK_TYPE_DUCKDB = with_typed_duckdb(jp="job_postings") + """
+SELECT formatted_work_type, COUNT(job_id) AS nb_offres FROM jp
+WHERE formatted_work_type IS NOT NULL
+GROUP BY formatted_work_type ORDER BY nb_offres DESC, formatted_work_type ASC"""
+
+INDUSTRY_OPTIONS_DUCKDB = f"""
+WITH t AS ({TOP_TITLES_BY_INDUSTRY_DUCKDB}), s AS ({TOP_SALARIES_BY_INDUSTRY_DUCKDB})
+SELECT DISTINCT 'titles' AS report, industry FROM t
+UNION ALL SELECT DISTINCT 'salaries' AS report, industry FROM s
+ORDER BY report, industry NULLS LAST"""
+
+TITLES_FOR_INDUSTRY_DUCKDB = f"""
+WITH t AS ({TOP_TITLES_BY_INDUSTRY_DUCKDB})
+SELECT title, nb_offres FROM t WHERE industry = 'Staffing and Recruiting'
+ORDER BY nb_offres DESC, rang"""
+
+SALARIES_FOR_INDUSTRY_DUCKDB = f"""
+WITH s AS ({TOP_SALARIES_BY_INDUSTRY_DUCKDB})
+SELECT title, salaire_moyen FROM s WHERE industry = 'Staffing and Recruiting'
+ORDER BY salaire_moyen DESC, rang"""

@@ -12,10 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobscope.functions.columns import skill_code
+from jobscope.operators.clean import with_typed_duckdb
 from jobscope.operators.graph import connected_components
 
-ONE = F.lit(1)
-
 
 def skill_codes(skills: DataFrame) -> DataFrame:
     """Distinct (job_id, skill_abr) with normalised codes; NULL ids and codes left out."""
@@ -33,7 +32,7 @@ def postings_per_skill(postings: DataFrame, skills: DataFrame) -> DataFrame:
     flagged = rows.join(known_ids, "job_id", "left")
     return flagged.groupBy("skill_abr").agg(
         F.count_distinct(F.when(F.col("_known"), F.col("job_id"))).alias("postings"),
-        F.count(ONE).alias("skill_rows"),
+        F.count(F.lit(1)).alias("skill_rows"),
     )
 
 
@@ -41,7 +40,7 @@ def _skill_sets(skills: DataFrame) -> DataFrame:
     """(codes, jobs): each distinct sorted set of codes and how many job ids have it."""
     per_job = skill_codes(skills).groupBy("job_id").agg(
         F.array_sort(F.collect_set("skill_abr")).alias("codes"))
-    return per_job.groupBy("codes").agg(F.count(ONE).alias("jobs"))
+    return per_job.groupBy("codes").agg(F.count(F.lit(1)).alias("jobs"))
 
 
 def skill_pairs(skills: DataFrame) -> DataFrame:
@@ -60,7 +59,7 @@ def skill_pairs(skills: DataFrame) -> DataFrame:
 
 
 def _code_postings(skills: DataFrame) -> DataFrame:
-    return skill_codes(skills).groupBy("skill_abr").agg(F.count(ONE).alias("postings"))
+    return skill_codes(skills).groupBy("skill_abr").agg(F.count(F.lit(1)).alias("postings"))
 
 
 def _jobs_with_codes(skills: DataFrame) -> int:
@@ -98,15 +97,14 @@ def skill_association_rules(skills: DataFrame, min_support: float = 0.005,
 def skill_communities(skills: DataFrame, min_share: float = 0.01) -> DataFrame:
     """Connected components of codes linked by pairs asked for together by at least
     ``min_share`` of the postings that have codes; a component is named by its
-    smallest code."""
+    smallest code, and a code with no such link is a community of its own."""
     n = _jobs_with_codes(skills)
     pairs = skill_pairs(skills)
     edges = pairs.where(F.col("postings") >= F.lit(min_share * n)).select(
         F.col("skill_a").alias("src"), F.col("skill_b").alias("dst"))
-    nodes = pairs.select(F.col("skill_a").alias("id")).unionByName(
-        pairs.select(F.col("skill_b").alias("id"))).distinct()
+    nodes = skill_codes(skills).select(F.col("skill_abr").alias("id")).distinct()
     labels = connected_components(nodes, edges)
-    sizes = labels.groupBy("component").agg(F.count(ONE).cast("bigint").alias("community_size"))
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).cast("bigint").alias("community_size"))
     return labels.join(sizes, "component").select(
         F.col("id").alias("skill_abr"), F.col("component").alias("community"), "community_size")
 
@@ -130,3 +128,42 @@ def job_industry_counts(postings: DataFrame, job_industries: DataFrame) -> DataF
     return flagged.groupBy("industry_id").agg(
         F.count_distinct("job_id").alias("postings"),
         F.count_distinct(F.when(F.col("_known"), F.col("job_id"))).alias("known_postings"))
+
+
+# Reference SQL (DuckDB) over views named like the input tables ------------------
+
+_CODES = """, codes AS (SELECT DISTINCT job_id, upper(trim(skill_abr)) AS skill_abr FROM sk
+                WHERE job_id IS NOT NULL AND skill_abr IS NOT NULL)"""
+
+POSTINGS_PER_SKILL_DUCKDB = with_typed_duckdb(jp="job_postings", sk="job_skills") + """
+, known AS (SELECT DISTINCT job_id FROM jp)
+SELECT upper(trim(skill_abr)) AS skill_abr,
+       count(DISTINCT CASE WHEN sk.job_id IN (SELECT job_id FROM known) THEN sk.job_id END) AS postings,
+       count(*) AS skill_rows
+FROM sk WHERE skill_abr IS NOT NULL GROUP BY 1"""
+
+SKILL_PAIRS_DUCKDB = with_typed_duckdb(sk="job_skills") + _CODES + """
+SELECT a.skill_abr AS skill_a, b.skill_abr AS skill_b, count(DISTINCT a.job_id) AS postings
+FROM codes a JOIN codes b ON a.job_id = b.job_id AND a.skill_abr < b.skill_abr
+GROUP BY 1, 2"""
+
+SKILL_ASSOCIATION_RULES_DUCKDB = with_typed_duckdb(sk="job_skills") + _CODES + """
+, n AS (SELECT count(DISTINCT job_id) AS n FROM codes),
+per AS (SELECT skill_abr, count(DISTINCT job_id) AS c FROM codes GROUP BY 1),
+both_ AS (SELECT a.skill_abr AS antecedent, b.skill_abr AS consequent, count(DISTINCT a.job_id) AS c
+          FROM codes a JOIN codes b ON a.job_id = b.job_id AND a.skill_abr <> b.skill_abr GROUP BY 1, 2),
+r AS (SELECT antecedent, consequent, both_.c / n.n AS support, both_.c / pa.c AS confidence,
+             (both_.c / pa.c) / (pb.c / n.n) AS lift
+      FROM both_ JOIN per pa ON pa.skill_abr = antecedent JOIN per pb ON pb.skill_abr = consequent, n)
+SELECT * FROM r WHERE support >= 0.005 AND confidence >= 0.1"""
+
+BENEFIT_PREVALENCE_DUCKDB = with_typed_duckdb(jp="job_postings", b="benefits") + """
+SELECT type, count(DISTINCT job_id) AS postings,
+       count(DISTINCT CASE WHEN inferred THEN job_id END) AS inferred_postings,
+       count(DISTINCT job_id) / (SELECT count(DISTINCT job_id) FROM jp) AS share
+FROM b GROUP BY type"""
+
+JOB_INDUSTRY_COUNTS_DUCKDB = with_typed_duckdb(jp="job_postings", ji="job_industries") + """
+SELECT industry_id, count(DISTINCT job_id) AS postings,
+       count(DISTINCT CASE WHEN job_id IN (SELECT job_id FROM jp) THEN job_id END) AS known_postings
+FROM ji GROUP BY industry_id"""

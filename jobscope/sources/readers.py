@@ -51,6 +51,7 @@ def read_raw_csv(spark: SparkSession, path: str | list[str], columns: list[str],
         .option("columnNameOfCorruptRecord", MALFORMED)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
+        .option("recursiveFileLookup", True)
         .csv(path)
     )
 
@@ -62,7 +63,8 @@ def with_null_tokens(df: DataFrame, columns: list[str]) -> DataFrame:
 
 def read_json_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """One record per line of text (``record`` column), not yet parsed."""
-    return spark.read.text(path).select(F.col("value").alias("record"))
+    return spark.read.option("recursiveFileLookup", True).text(path).select(
+        F.col("value").alias("record"))
 
 
 def parse_json_records(records: DataFrame, record_column: str = "record") -> DataFrame:
@@ -88,6 +90,7 @@ def read_json_arrays(spark: SparkSession, path: str | list[str], members: list[s
         .option("multiLine", True)
         .option("mode", "PERMISSIVE")
         .option("columnNameOfCorruptRecord", MALFORMED)
+        .option("recursiveFileLookup", True)
         .json(path)
     )
 
@@ -112,12 +115,14 @@ def _stage(store: TableStore, name: str, parsed: DataFrame, stamp: str | None) -
     """Write parsed records once, split by status; return (loaded folder, loaded, rejected)."""
     version = store.write_version(parsed, "raw", name, partition_by=STATUS, stamp=stamp)
     spark = parsed.sparkSession
-    loaded_path = f"{version}/{STATUS}=loaded"
-    counts = (spark.read.parquet(version).groupBy(STATUS).count().collect())
-    by_status = {r[STATUS]: r["count"] for r in counts}
-    if not path_exists(spark, loaded_path):
-        empty_folder_like(parsed.drop(STATUS), loaded_path)
-    return loaded_path, int(by_status.get("loaded", 0)), int(by_status.get("rejected", 0))
+    counts = {}
+    for status in ("loaded", "rejected"):
+        path = f"{version}/{STATUS}={status}"
+        exists = path_exists(spark, path)
+        counts[status] = spark.read.parquet(path).count() if exists else 0
+        if status == "loaded" and not exists:
+            empty_folder_like(parsed.drop(STATUS), path)
+    return f"{version}/{STATUS}=loaded", counts["loaded"], counts["rejected"]
 
 
 def stage_csv(store: TableStore, spec: ds.Dataset, path: str | list[str],
