@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from jobscope import datasets as ds
 from jobscope.operators import joins
 from jobscope.operators.clean import clean_dataset, clean_json_members
-from jobscope.plans import (company_reports, industry_reports, posting_reports, quality_reports,
-                            reports, skill_reports)
+from jobscope.plans import (company_reports, industry_reports, posting_reports, predictions,
+                            quality_reports, reports, skill_reports)
 from jobscope.sources.inputs import read_input, typed
 from jobscope.plans import refresh
 from jobscope.sources.readers import load_json_dataset, raw_documents, read_json_arrays
@@ -368,3 +368,22 @@ def typed_from_json_arrays(spark: SparkSession, paths: str | list[str], name: st
     array of documents (or a bare document, or ``[]``)."""
     spec = ds.BY_NAME[name]
     return clean_json_members(read_json_arrays(spark, paths, spec.columns), spec)
+
+
+# Learned reports --------------------------------------------------------------
+
+def salary_prediction(spark: SparkSession, folder: str) -> DataFrame:
+    return predictions.salary_prediction(*_postings_and_industries(spark, folder))
+
+
+def work_type_from_description(spark: SparkSession, folder: str) -> DataFrame:
+    return predictions.work_type_from_description(typed(spark, folder, "job_postings"))
+
+
+def company_skill_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    return predictions.company_skill_clusters(typed(spark, folder, "job_postings"),
+                                              typed(spark, folder, "job_skills"))
+
+
+def daily_postings_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return predictions.daily_postings_forecast(typed(spark, folder, "job_postings"))

@@ -123,11 +123,12 @@ def approx_top_titles(postings: DataFrame, share: float = 0.01, slack: float = 0
 _JP = with_typed_duckdb(jp="job_postings")
 
 LATEST_POSTING_VERSIONS_DUCKDB = _JP + """
-SELECT job_id,
-       max(listed_time) AS listed_time,
-       arg_max(views, (listed_time IS NOT NULL, listed_time, views IS NOT NULL, views)) AS views,
-       count(*) AS versions, min(listed_time) AS first_listed_time
-FROM jp GROUP BY job_id"""
+, ranked AS (SELECT *, row_number() OVER (PARTITION BY job_id ORDER BY listed_time DESC NULLS LAST,
+                 views DESC NULLS LAST, title DESC NULLS LAST, company_name DESC NULLS LAST) AS r,
+                 count(*) OVER (PARTITION BY job_id) AS versions,
+                 min(listed_time) OVER (PARTITION BY job_id) AS first_listed_time FROM jp)
+SELECT job_id, listed_time, views, title, company_name, versions, first_listed_time
+FROM ranked WHERE r = 1"""
 
 SALARY_BY_TITLE_PERIOD_DUCKDB = _JP + """
 SELECT title, pay_period, currency, count(*) AS postings, min(min_salary) AS min_salary,
