@@ -3,8 +3,8 @@
 Every node starts with its own id as label; each round, a node takes the
 smallest label among itself and its neighbours.  The loop stops when no label
 changes, which takes as many rounds as the graph's diameter.  Each round's
-labels are checkpointed to the shared checkpoint folder so the plan does not
-grow with the number of rounds and a lost executor recomputes one round only.
+labels are written to the shared folder, so the plan does not grow with the
+number of rounds and a lost executor costs one round at most.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobscope.sources.store import shared_folder
+from jobscope.sources.store import materialize
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
@@ -20,19 +20,19 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
 
     ``edges`` holds (``src``, ``dst``) pairs and is treated as undirected; edge ends
     missing from ``nodes`` are added.  Ids must be comparable (numbers or text)."""
-    shared_folder(nodes.sparkSession)  # make sure a checkpoint folder is set
     both = edges.select("src", "dst").unionByName(
         edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
-    ).where(F.col("src").isNotNull() & F.col("dst").isNotNull()).distinct().checkpoint()
+    ).where(F.col("src").isNotNull() & F.col("dst").isNotNull()).distinct()
+    both = materialize(both, "graph-edges")
     ids = nodes.select("id").unionByName(both.select(F.col("src").alias("id"))).distinct()
-    labels = ids.select("id", F.col("id").alias("component")).checkpoint()
+    labels = materialize(ids.select("id", F.col("id").alias("component")), "graph-labels")
     for _ in range(max_rounds):
         offers = both.join(labels.withColumnRenamed("id", "src"), "src").groupBy(
             F.col("dst").alias("id")).agg(F.min("component").alias("offer"))
         updated = labels.join(offers, "id", "left").select(
             "id", F.least(F.col("component"), F.coalesce(F.col("offer"), F.col("component")))
             .alias("component"), (F.col("offer") < F.col("component")).alias("_changed"))
-        updated = updated.checkpoint()
+        updated = materialize(updated, "graph-labels")
         changed = updated.where(F.col("_changed")).limit(1).count()
         labels = updated.drop("_changed")
         if changed == 0:

@@ -1,0 +1,20 @@
+"""Parallelism for CPU-heavy row work (text shingling, normalisation, model features).
+
+Large inputs already arrive in many splits.  A small input may be a single
+Parquet split; heavy per-row work on it would then run on one core while the
+others idle.  ``spread`` repartitions only in that case, so it costs a shuffle
+only when the data is small enough for that shuffle to be cheap.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """``df`` unchanged when it already has a partition per core; otherwise spread
+    evenly over the cores (by ``keys`` when given, so equal keys stay together)."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, *keys) if keys else df.repartition(cores)

@@ -123,3 +123,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath))
 
+
+
+def materialize(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` once as Parquet into the shared folder and return a DataFrame
+    reading it back.
+
+    Cuts the lineage like ``checkpoint()`` but computes the plan only once
+    (``checkpoint()`` runs the plan for its count and again to write its files),
+    and a lost executor costs a re-read of the written files, not a recomputation."""
+    spark = df.sparkSession
+    path = f"{shared_folder(spark)}/jobscope-intermediate/{label}-{new_stamp()}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
