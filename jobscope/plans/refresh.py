@@ -8,12 +8,13 @@ produces exactly the tables of one clean run: nothing is appended, so nothing
 can be doubled.
 
 The eight datasets do not depend on one another, so each step is one Spark
-job per dataset with no shuffle; the only driver-side work is the list of
-per-dataset counts.
+job per dataset with no shuffle, submitted side by side; the only driver-side
+work is the list of per-dataset counts.
 """
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -83,14 +84,16 @@ def refresh_all(spark: SparkSession, sources: dict[str, Source],
     store = store or TableStore.for_session(spark)
     store.ensure_layers()
     stamp = new_stamp()
-    loads: dict[str, LoadResult] = {}
-    for spec in ds.ALL:
-        result = stage_dataset(store, spec, sources[spec.name], stamp)
-        if result.rejected > 0 and result.loaded == 0:
-            raise RuntimeError(f"{spec.name}: {result.rejected} records rejected and none loaded")
-        loads[spec.name] = result
-    typed_paths = {spec.name: typed_version(store, spec, loads[spec.name].path, stamp)
-                   for spec in ds.ALL}
+    # The datasets are independent: submit their jobs side by side so small datasets
+    # do not wait for large ones (Spark runs concurrent jobs from driver threads).
+    with ThreadPoolExecutor(max_workers=len(ds.ALL)) as pool:
+        loads = dict(zip([s.name for s in ds.ALL], pool.map(
+            lambda spec: stage_dataset(store, spec, sources[spec.name], stamp), ds.ALL)))
+        for name, result in loads.items():
+            if result.rejected > 0 and result.loaded == 0:
+                raise RuntimeError(f"{name}: {result.rejected} records rejected and none loaded")
+        typed_paths = dict(zip([s.name for s in ds.ALL], pool.map(
+            lambda spec: typed_version(store, spec, loads[spec.name].path, stamp), ds.ALL)))
     for spec in ds.ALL:
         store.point_table("raw", spec.name, loads[spec.name].path, raw_table_ddl(spec))
         store.point_table("typed", spec.name, *typed_paths[spec.name])
