@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from jobscope import datasets as ds
 from jobscope.operators import joins
 from jobscope.operators.clean import clean_dataset, clean_json_members
-from jobscope.plans import (company_reports, industry_reports, posting_reports, predictions,
-                            quality_reports, reports, skill_reports)
+from jobscope.plans import (company_reports, industry_reports, pay_reports, posting_reports,
+                            predictions, quality_reports, reports, skill_reports)
 from jobscope.sources.inputs import read_input, typed
 from jobscope.plans import refresh
 from jobscope.sources.readers import load_json_dataset, raw_documents, read_json_arrays
@@ -387,3 +387,18 @@ def company_skill_clusters(spark: SparkSession, folder: str) -> DataFrame:
 
 def daily_postings_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return predictions.daily_postings_forecast(typed(spark, folder, "job_postings"))
+
+
+# Pay on a yearly footing and re-posting -----------------------------------------
+
+def annualized_salary_by_industry(spark: SparkSession, folder: str) -> DataFrame:
+    return pay_reports.annualized_salary_by_industry(*_postings_and_industries(spark, folder))
+
+
+def repost_share_by_company(spark: SparkSession, folder: str) -> DataFrame:
+    return pay_reports.repost_share_by_company(typed(spark, folder, "job_postings"))
+
+
+def skill_premium_by_industry(spark: SparkSession, folder: str) -> DataFrame:
+    return pay_reports.skill_premium_by_industry(*_postings_and_industries(spark, folder),
+                                                 typed(spark, folder, "job_skills"))

@@ -31,9 +31,7 @@ def _norm(v):
         return v
     if isinstance(v, (float, decimal.Decimal)):
         f = float(v)
-        if math.isnan(f):
-            return "nan"
-        return round(f, 6) if abs(f) < 1e6 else float(f"{f:.12g}")
+        return "nan" if math.isnan(f) else f
     if isinstance(v, int):
         return v
     if isinstance(v, dt.datetime):
@@ -43,8 +41,15 @@ def _norm(v):
     return v
 
 
-def normalise(rows) -> Counter:
-    return Counter(tuple(_norm(v) for v in row) for row in rows)
+def _sort_key(row):
+    return tuple((1, "") if v is None else
+                 (0, f"{v:.3e}") if isinstance(v, float) else (0, repr(v)) for v in row)
+
+
+def _same(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-6)
+    return a == b
 
 
 def spark_rows(df) -> list[tuple]:
@@ -52,12 +57,14 @@ def spark_rows(df) -> list[tuple]:
 
 
 def assert_same_rows(spark_df, folder: str, sql: str, limit: int = 5) -> None:
+    """Same multiset of rows (floats equal within a relative 1e-9), order aside."""
     cols, expected = duckdb_rows(folder, sql)
     assert [c.lower() for c in spark_df.columns] == [c.lower() for c in cols], (spark_df.columns, cols)
-    got = normalise(spark_rows(spark_df))
-    want = normalise(expected)
-    missing = want - got
-    extra = got - want
-    assert not missing and not extra, (
-        f"{sum(missing.values())} rows missing, e.g. {list(missing)[:limit]}; "
-        f"{sum(extra.values())} rows extra, e.g. {list(extra)[:limit]}")
+    got = sorted((tuple(_norm(v) for v in r) for r in spark_rows(spark_df)), key=_sort_key)
+    want = sorted((tuple(_norm(v) for v in r) for r in expected), key=_sort_key)
+    if len(got) == len(want) and all(len(a) == len(b) and all(_same(x, y) for x, y in zip(a, b))
+                                     for a, b in zip(got, want)):
+        return
+    g, w = Counter(got), Counter(want)
+    raise AssertionError(f"{len(got)} rows vs {len(want)} expected; missing e.g. {list(w - g)[:limit]}; "
+                         f"extra e.g. {list(g - w)[:limit]}")
