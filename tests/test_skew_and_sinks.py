@@ -1,0 +1,58 @@
+"""Skew handling and idempotent sinks."""
+
+import tempfile
+from collections import Counter
+
+import pytest
+from pyspark.sql import functions as F
+
+from jobscope.operators import joins
+from jobscope.operators.parallel import spread
+from jobscope.streaming.postings import BatchSink, BucketedLatest
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_salted_join_equals_plain_join(spark, how):
+    # one key holds most rows, a few keys are rare, some keys are NULL or unmatched
+    big = spark.createDataFrame([(i, 7 if i % 3 else (i % 11 if i % 5 else None)) for i in range(3000)],
+                                "row long, key long")
+    small = spark.createDataFrame([(7, "a"), (7, "b"), (1, "c"), (2, "d"), (99, "e")], "key long, tag string")
+    assert 7 in joins.hot_keys(big, "key", 0.1)
+    salted = Counter(tuple(r) for r in joins.salted_join(big, small, "key", how=how, salts=8)
+                     .select("row", "key", "tag").collect())
+    plain = Counter(tuple(r) for r in big.join(small, "key", how).select("row", "key", "tag").collect())
+    assert salted == plain
+
+
+def test_spread_keeps_wide_inputs_as_they_are(spark):
+    wide = spark.range(100).repartition(spark.sparkContext.defaultParallelism * 2)
+    assert spread(wide) is wide
+    narrow = spark.range(100).coalesce(1)
+    assert spread(narrow).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+
+
+def test_batch_sink_keeps_one_attempt_per_batch(spark):
+    sink = BatchSink(spark, tempfile.mkdtemp(prefix="jobscope-sink-"))
+    batch = spark.createDataFrame([("x", 2)], "k string, n bigint")
+    sink.write(batch, 0)
+    sink.write(batch, 0)  # the same batch replayed after a failure
+    sink.write(spark.createDataFrame([("x", 5)], "k string, n bigint"), 1)
+    total = sink.read("k string, n bigint").groupBy("k").agg(F.sum("n")).collect()
+    assert [tuple(r) for r in total] == [("x", 7)]
+
+
+def test_latest_versions_merge_is_idempotent_and_ignores_late_old_rows(spark):
+    target = BucketedLatest(spark, tempfile.mkdtemp(prefix="jobscope-latest-"), buckets=4)
+    schema = "job_id bigint, listed_time timestamp_ntz, views bigint, title string, company_name string"
+    new = spark.createDataFrame([(1, "2024-03-02 00:00:00", 5, "new", "10"), (2, None, None, "b", "20")],
+                                "job_id bigint, listed_time string, views bigint, title string, company_name string") \
+        .withColumn("listed_time", F.col("listed_time").cast("timestamp_ntz"))
+    old = spark.createDataFrame([(1, "2024-03-01 00:00:00", 9, "old", "10")],
+                                "job_id bigint, listed_time string, views bigint, title string, company_name string") \
+        .withColumn("listed_time", F.col("listed_time").cast("timestamp_ntz"))
+    target.merge(new)
+    target.merge(new)
+    target.merge(old)
+    rows = sorted((r["job_id"], r["title"]) for r in target.read().collect())
+    assert rows == [(1, "new"), (2, "b")]
+    assert target.read().schema.simpleString() == spark.createDataFrame([], schema).schema.simpleString()
