@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from jobscope.functions.columns import to_integer
 
@@ -62,7 +63,7 @@ def salted_join(big: DataFrame, small: DataFrame, key: str, how: str = "inner",
     is_hot_big = F.col(key).isin(hot)
     big_salted = big.withColumn(
         SALT,
-        F.when(is_hot_big, F.pmod(F.xxhash64(*[F.col(c) for c in big.columns]), F.lit(salts)))
+        F.when(is_hot_big, F.pmod(F.xxhash64(*[F.col(c) for c in _salt_columns(big)]), F.lit(salts)))
         .otherwise(F.lit(0)).cast("int"),
     )
     small_salted = small.withColumn(
@@ -75,6 +76,15 @@ def salted_join(big: DataFrame, small: DataFrame, key: str, how: str = "inner",
     return big_salted.join(small_salted, on=[key, SALT], how=how).drop(SALT)
 
 
+def _salt_columns(df: DataFrame) -> list[str]:
+    """Columns whose hash picks a row's salt: the fixed-width ones (ids, numbers,
+    times), so long texts are not hashed; every column when there are none.  The
+    salt depends only on the row's content, so a retried task salts it the same way."""
+    fixed = (T.NumericType, T.BooleanType, T.DateType, T.TimestampType, T.TimestampNTZType)
+    chosen = [f.name for f in df.schema.fields if isinstance(f.dataType, fixed)]
+    return chosen or df.columns
+
+
 def keyed_postings(postings: DataFrame, columns: list[str]) -> DataFrame:
     """Postings with a ``company_id`` column, dropping those with no company."""
     return (
