@@ -191,3 +191,20 @@ INDUSTRY_NAME_VARIANTS_DUCKDB = with_typed_duckdb(ci="company_industries") + """
 SELECT lower(trim(regexp_replace(replace(industry, '&', 'and'), '\\s+', ' ', 'g'))) AS industry,
        list_sort(list(DISTINCT industry)) AS spellings, count(DISTINCT company_id) AS companies
 FROM ci WHERE industry IS NOT NULL GROUP BY 1"""
+
+COMPANY_PROFILES_DUCKDB = with_typed_duckdb(
+    c="companies", ci="company_industries", cs="company_specialities", ec="employee_counts",
+    jp="job_postings") + f"""
+, base AS (SELECT company_id, min(name) AS name FROM c WHERE company_id IS NOT NULL GROUP BY 1),
+ind AS (SELECT company_id, list_sort(list(DISTINCT industry) FILTER (WHERE industry IS NOT NULL)) AS l
+        FROM ci GROUP BY 1),
+spec AS (SELECT company_id, list_sort(list(DISTINCT speciality) FILTER (WHERE speciality IS NOT NULL)) AS l
+         FROM cs GROUP BY 1),
+latest AS (SELECT company_id, employee_count FROM (
+             SELECT *, row_number() OVER (PARTITION BY company_id ORDER BY time_recorded DESC NULLS LAST,
+                 employee_count DESC NULLS LAST, follower_count DESC NULLS LAST) AS r FROM ec) WHERE r = 1),
+posts AS (SELECT {_COMPANY_ID} AS company_id, count(*) AS n FROM jp WHERE company_name IS NOT NULL GROUP BY 1)
+SELECT b.company_id, b.name, coalesce(ind.l, []) AS industries, coalesce(spec.l, []) AS specialities,
+       latest.employee_count, coalesce(posts.n, 0) AS nb_offres
+FROM base b LEFT JOIN ind USING (company_id) LEFT JOIN spec USING (company_id)
+LEFT JOIN latest USING (company_id) LEFT JOIN posts USING (company_id)"""
