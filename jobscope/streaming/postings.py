@@ -6,14 +6,15 @@ neither skips nor re-reads a file.  Each micro-batch is typed exactly like the
 batch cleaning job and handed to ``foreachBatch``.
 
 Sinks are idempotent without deleting anything: a micro-batch writes its
-output into ``batch_id=<n>/attempt=<stamp>`` and readers use the newest attempt
-of each batch id.  A batch that is replayed after a failure therefore replaces
+output into ``batch_id=<n>/attempt=<stamp>`` and readers use the newest
+committed attempt (one with Spark's ``_SUCCESS`` marker) of each batch id.  A batch that is replayed after a failure therefore replaces
 its earlier attempt instead of adding to it.
 
-* Counts are kept as per-batch partial counts (no streaming state at all) and
-  the published table is rebuilt from the partials after every batch.  For
-  industries, postings are counted per company inside each batch before the
-  join, so large employers cost one row per batch.
+* Counts are kept as running totals per batch (no streaming state store): the
+  totals after a batch are the previous totals plus the batch's counts, and the
+  published table is repointed at them.  For industries, postings are counted
+  per company inside each batch before the join, so large employers cost one
+  row per batch.
 * The latest-version table is split into hash buckets of job_id; a batch
   rewrites only the buckets it touches, as a new version per bucket, merging
   with the rule "later listing, then more views", which is idempotent.
@@ -56,23 +57,78 @@ def typed_postings(raw: DataFrame) -> DataFrame:
     return clean_csv_dataset(raw, ds.JOB_POSTINGS)
 
 
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def committed_attempts(spark: SparkSession, root: str) -> dict[int, str]:
+    """Newest committed attempt folder of each batch id under ``root``
+    (``batch_id=<n>/attempt=<stamp>`` holding Spark's ``_SUCCESS`` marker)."""
+    fs, base = _fs(spark, root)
+    if not fs.exists(base):
+        return {}
+    found: dict[int, str] = {}
+    for batch in fs.listStatus(base):
+        name = batch.getPath().getName()
+        if not (batch.isDirectory() and name.startswith("batch_id=")):
+            continue
+        attempts = sorted((a.getPath() for a in fs.listStatus(batch.getPath())
+                           if a.getPath().getName().startswith("attempt=")),
+                          key=lambda p: p.getName(), reverse=True)
+        for attempt in attempts:
+            if fs.exists(attempt.suffix("/_SUCCESS")):
+                found[int(name.split("=", 1)[1])] = attempt.toString()
+                break
+    return found
+
+
 class BatchSink:
-    """Per-batch outputs under ``root``; the newest attempt of each batch id wins."""
+    """Per-batch outputs under ``root``; the newest committed attempt of each batch
+    id wins, so a replayed batch replaces its earlier attempt."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def write(self, df: DataFrame, batch_id: int) -> None:
-        df.write.mode("errorifexists").parquet(f"{self.root}/batch_id={batch_id}/attempt={new_stamp()}")
+    def write(self, df: DataFrame, batch_id: int) -> str:
+        path = f"{self.root}/batch_id={batch_id}/attempt={new_stamp()}"
+        df.write.mode("errorifexists").parquet(path)
+        return path
 
-    def read(self, schema_ddl: str) -> DataFrame:
-        if not path_exists(self.spark, self.root):
+    def read(self, schema_ddl: str, batches: list[int] | None = None) -> DataFrame:
+        attempts = committed_attempts(self.spark, self.root)
+        paths = [p for b, p in sorted(attempts.items()) if batches is None or b in batches]
+        if not paths:
             return self.spark.createDataFrame([], schema_ddl)
-        parts = self.spark.read.parquet(self.root)
-        newest = parts.groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
-        columns = [f.name for f in self.spark.createDataFrame([], schema_ddl).schema]
-        return parts.join(newest, ["batch_id", "attempt"], "left_semi").select(*columns)
+        return self.spark.read.schema(schema_ddl).parquet(*paths)
+
+
+class RunningTotals:
+    """Totals kept after every micro-batch: the totals after batch ``b`` are the
+    totals after the latest earlier batch plus batch ``b``'s own counts.  A replayed
+    batch starts again from the same earlier totals, so nothing is counted twice,
+    and each batch reads only one small earlier result."""
+
+    def __init__(self, spark: SparkSession, root: str, keys: list[str], measures: list[str],
+                 schema_ddl: str):
+        self.sink = BatchSink(spark, root)
+        self.keys, self.measures, self.schema_ddl = keys, measures, schema_ddl
+
+    def update(self, counts: DataFrame, batch_id: int) -> str:
+        earlier = [b for b in committed_attempts(self.sink.spark, self.sink.root) if b < batch_id]
+        previous = self.sink.read(self.schema_ddl, [max(earlier)]) if earlier else \
+            self.sink.spark.createDataFrame([], self.schema_ddl)
+        totals = previous.unionByName(counts.select(*self.keys, *self.measures)).groupBy(*self.keys).agg(
+            *[F.sum(m).cast("bigint").alias(m) for m in self.measures])
+        return self.sink.write(totals, batch_id)
+
+    def latest(self) -> DataFrame:
+        attempts = committed_attempts(self.sink.spark, self.sink.root)
+        if not attempts:
+            return self.sink.spark.createDataFrame([], self.schema_ddl)
+        return self.sink.read(self.schema_ddl, [max(attempts)])
 
 
 def _run(query: StreamingQuery) -> None:
@@ -108,25 +164,21 @@ def stream_postings_by_work_type(spark: SparkSession, source: str, checkpoint: s
                                  store: TableStore | None = None, file_format: str = "csv",
                                  max_files_per_trigger: int | None = None,
                                  stop_after_batches: int | None = None) -> DataFrame:
-    """Keep postings per formatted work type current as raw postings arrive."""
+    """Keep postings per formatted work type current as raw postings arrive; after
+    each batch the report table points at the new totals."""
     store = store or TableStore.for_session(spark)
-    sink = BatchSink(spark, f"{checkpoint}/partials")
     ddl = "formatted_work_type string, nb_offres bigint"
+    totals = RunningTotals(spark, f"{checkpoint}/totals", ["formatted_work_type"], ["nb_offres"], ddl)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         counts = (typed_postings(batch)
                   .where(F.col("formatted_work_type").isNotNull() & F.col("job_id").isNotNull())
                   .groupBy("formatted_work_type").agg(F.count(F.lit(1)).alias("nb_offres")))
-        sink.write(counts, batch_id)
-        totals = sink.read(ddl).groupBy("formatted_work_type").agg(
-            F.sum("nb_offres").cast("bigint").alias("nb_offres"))
-        store.replace_table("report", "stream_postings_by_work_type", totals)
+        store.point_table("report", "stream_postings_by_work_type", totals.update(counts, batch_id), ddl)
 
     _start(read_posting_stream(spark, source, file_format, max_files_per_trigger), handle,
            f"{checkpoint}/query", stop_after_batches=stop_after_batches)
-    if not store.exists("report", "stream_postings_by_work_type"):
-        return spark.createDataFrame([], ddl)
-    return store.table("report", "stream_postings_by_work_type")
+    return totals.latest()
 
 
 def stream_postings_by_industry(spark: SparkSession, source: str, industries: DataFrame,
@@ -134,30 +186,26 @@ def stream_postings_by_industry(spark: SparkSession, source: str, industries: Da
                                 file_format: str = "csv", max_files_per_trigger: int | None = None,
                                 stop_after_batches: int | None = None) -> DataFrame:
     """Keep postings per company industry current as raw postings arrive; company
-    industries are a fixed table.  Each batch counts postings per company first and
-    stores per-company partial counts; the published table joins their totals to the
-    industries."""
+    industries are a fixed table.  Each batch counts its postings per company, joins
+    those counts to the industries and adds them to the running industry totals, so
+    a batch costs one row per company and industry it touches."""
     from jobscope.operators.joins import keyed_postings
 
     store = store or TableStore.for_session(spark)
-    sink = BatchSink(spark, f"{checkpoint}/partials")
-    ddl = "company_id bigint, n bigint"
+    ddl = "industry string, nb_offres bigint"
+    totals = RunningTotals(spark, f"{checkpoint}/totals", ["industry"], ["nb_offres"], ddl)
     links = industries.select("company_id", "industry").where(F.col("company_id").isNotNull())
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         per_company = keyed_postings(typed_postings(batch).where(F.col("job_id").isNotNull()), []) \
             .groupBy("company_id").agg(F.count(F.lit(1)).alias("n"))
-        sink.write(per_company, batch_id)
-        totals = sink.read(ddl).groupBy("company_id").agg(F.sum("n").alias("n"))
-        by_industry = totals.join(links, "company_id").groupBy("industry").agg(
+        counts = per_company.join(links, "company_id").groupBy("industry").agg(
             F.sum("n").cast("bigint").alias("nb_offres"))
-        store.replace_table("report", "stream_postings_by_industry", by_industry)
+        store.point_table("report", "stream_postings_by_industry", totals.update(counts, batch_id), ddl)
 
     _start(read_posting_stream(spark, source, file_format, max_files_per_trigger), handle,
            f"{checkpoint}/query", stop_after_batches=stop_after_batches)
-    if not store.exists("report", "stream_postings_by_industry"):
-        return spark.createDataFrame([], "industry string, nb_offres bigint")
-    return store.table("report", "stream_postings_by_industry")
+    return totals.latest()
 
 
 class BucketedLatest:

@@ -56,3 +56,16 @@ def test_latest_versions_merge_is_idempotent_and_ignores_late_old_rows(spark):
     rows = sorted((r["job_id"], r["title"]) for r in target.read().collect())
     assert rows == [(1, "new"), (2, "b")]
     assert target.read().schema.simpleString() == spark.createDataFrame([], schema).schema.simpleString()
+
+
+def test_running_totals_survive_a_replayed_batch(spark):
+    from jobscope.streaming.postings import RunningTotals
+
+    totals = RunningTotals(spark, tempfile.mkdtemp(prefix="jobscope-totals-"), ["k"], ["n"],
+                           "k string, n bigint")
+    first = spark.createDataFrame([("a", 2), ("b", 1)], "k string, n bigint")
+    second = spark.createDataFrame([("a", 3)], "k string, n bigint")
+    totals.update(first, 0)
+    totals.update(second, 1)
+    totals.update(second, 1)  # the same batch replayed after a failure
+    assert sorted(tuple(r) for r in totals.latest().collect()) == [("a", 5), ("b", 1)]
