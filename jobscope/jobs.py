@@ -96,41 +96,51 @@ def postings_with_company(spark: SparkSession, folder: str) -> DataFrame:
 # The five reports and their drill-downs -------------------------------------
 
 def top_titles_by_industry(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten most-posted titles per company industry, ranked.  The same SQL defines the
+    published view ``<prefix>_report.top_titles_by_industry`` (see ``publish_report_views``)."""
     return reports.top_titles_by_industry(typed(spark, folder, "job_postings"),
                                           typed(spark, folder, "company_industries"))
 
 
 def top_salaries_by_industry(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten best-paid titles per company industry by exact mean stated salary, rounded
+    to cents.  The same SQL defines the published view of that name."""
     return reports.top_salaries_by_industry(typed(spark, folder, "job_postings"),
                                             typed(spark, folder, "company_industries"))
 
 
 def postings_by_company_size(spark: SparkSession, folder: str) -> DataFrame:
+    """Postings per company size class, ascending by size (NULL last); also a published view."""
     return reports.postings_by_company_size(typed(spark, folder, "job_postings"),
                                             typed(spark, folder, "companies"))
 
 
 def postings_by_industry(spark: SparkSession, folder: str) -> DataFrame:
+    """Postings per company industry, largest first; also a published view."""
     return reports.postings_by_industry(typed(spark, folder, "job_postings"),
                                         typed(spark, folder, "company_industries"))
 
 
 def postings_by_work_type(spark: SparkSession, folder: str) -> DataFrame:
+    """Postings per formatted work type, largest first; also a published view."""
     return reports.postings_by_work_type(typed(spark, folder, "job_postings"))
 
 
 def industry_options(spark: SparkSession, folder: str) -> DataFrame:
+    """Industries selectable in each ranking report."""
     return reports.industry_options(top_titles_by_industry(spark, folder),
                                     top_salaries_by_industry(spark, folder))
 
 
 def titles_for_industry(spark: SparkSession, folder: str,
                         industry: str | None = DEFAULT_INDUSTRY) -> DataFrame:
+    """One industry's top titles with their counts, for a chart."""
     return reports.titles_for_industry(top_titles_by_industry(spark, folder), industry)
 
 
 def salaries_for_industry(spark: SparkSession, folder: str,
                           industry: str | None = DEFAULT_INDUSTRY) -> DataFrame:
+    """One industry's best-paid titles with their rounded mean salaries, for a chart."""
     return reports.salaries_for_industry(top_salaries_by_industry(spark, folder), industry)
 
 
@@ -144,30 +154,37 @@ def latest_posting_versions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def salary_by_title_period(spark: SparkSession, folder: str) -> DataFrame:
+    """Pay ranges per title, pay period and currency."""
     return posting_reports.salary_by_title_period(typed(spark, folder, "job_postings"))
 
 
 def postings_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Postings per US state read from the location text."""
     return posting_reports.postings_by_state(typed(spark, folder, "job_postings"))
 
 
 def daily_postings(spark: SparkSession, folder: str) -> DataFrame:
+    """Posting rows and distinct postings per listing date."""
     return posting_reports.daily_postings(typed(spark, folder, "job_postings"))
 
 
 def weekly_postings_by_work_type(spark: SparkSession, folder: str) -> DataFrame:
+    """Postings per Monday-based week and work type."""
     return posting_reports.weekly_postings_by_work_type(typed(spark, folder, "job_postings"))
 
 
 def views_applies_by_title(spark: SparkSession, folder: str) -> DataFrame:
+    """Views, applications and apply rate per title."""
     return posting_reports.views_applies_by_title(typed(spark, folder, "job_postings"))
 
 
 def title_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Titles merged by case, spacing and Unicode compatibility form."""
     return posting_reports.title_variants(typed(spark, folder, "job_postings"))
 
 
 def approx_top_titles(spark: SparkSession, folder: str) -> DataFrame:
+    """Titles holding more than one percent of all postings."""
     return posting_reports.approx_top_titles(typed(spark, folder, "job_postings"))
 
 
@@ -178,52 +195,63 @@ def _postings_and_industries(spark: SparkSession, folder: str) -> tuple[DataFram
 
 
 def remote_share_by_industry(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of remote-allowed postings per company industry."""
     return industry_reports.remote_share_by_industry(*_postings_and_industries(spark, folder))
 
 
 def experience_by_industry(spark: SparkSession, folder: str) -> DataFrame:
+    """Postings per company industry split by experience level."""
     return industry_reports.experience_by_industry(*_postings_and_industries(spark, folder))
 
 
 def postings_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Postings by industry and work type with subtotals and a total."""
     return industry_reports.postings_rollup(*_postings_and_industries(spark, folder))
 
 
 def time_to_close_by_industry(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean hours from listing to closing per company industry."""
     return industry_reports.time_to_close_by_industry(*_postings_and_industries(spark, folder))
 
 
 def keyword_postings_by_industry(spark: SparkSession, folder: str,
                                  keyword: str = "inventory") -> DataFrame:
+    """Postings mentioning a keyword per company industry."""
     return industry_reports.keyword_postings_by_industry(
         *_postings_and_industries(spark, folder), keyword=keyword)
 
 
 def median_salary_by_industry(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact median stated salary per company industry."""
     return industry_reports.median_salary_by_industry(*_postings_and_industries(spark, folder))
 
 
 def approx_salary_quantiles_by_industry(spark: SparkSession, folder: str) -> DataFrame:
+    """Salary quartiles per company industry from quantile sketches."""
     return industry_reports.approx_salary_quantiles_by_industry(
         *_postings_and_industries(spark, folder))
 
 
 def approx_distinct_companies_by_industry(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct posting companies per industry."""
     return industry_reports.approx_distinct_companies_by_industry(
         *_postings_and_industries(spark, folder))
 
 
 def sample_postings_by_industry(spark: SparkSession, folder: str, seed: int = 42) -> DataFrame:
+    """A reproducible uniform sample of up to 100 postings per industry."""
     return industry_reports.sample_postings_by_industry(
         *_postings_and_industries(spark, folder), seed=seed)
 
 
 def skill_demand_by_industry(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten most asked-for skill codes per company industry."""
     return industry_reports.skill_demand_by_industry(
         *_postings_and_industries(spark, folder), typed(spark, folder, "job_skills"))
 
 
 def benefits_by_industry(spark: SparkSession, folder: str) -> DataFrame:
+    """The five most offered benefits per company industry."""
     return industry_reports.benefits_by_industry(
         *_postings_and_industries(spark, folder), typed(spark, folder, "benefits"))
 
@@ -231,28 +259,34 @@ def benefits_by_industry(spark: SparkSession, folder: str) -> DataFrame:
 # Skills, benefits and posting industries ------------------------------------
 
 def postings_per_skill(spark: SparkSession, folder: str) -> DataFrame:
+    """Known postings and raw rows per skill code."""
     return skill_reports.postings_per_skill(typed(spark, folder, "job_postings"),
                                             typed(spark, folder, "job_skills"))
 
 
 def skill_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct postings per pair of skill codes asked for together."""
     return skill_reports.skill_pairs(typed(spark, folder, "job_skills"))
 
 
 def skill_association_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Skill rules with support, confidence and lift."""
     return skill_reports.skill_association_rules(typed(spark, folder, "job_skills"))
 
 
 def skill_communities(spark: SparkSession, folder: str) -> DataFrame:
+    """Skill codes grouped by frequent co-occurrence."""
     return skill_reports.skill_communities(typed(spark, folder, "job_skills"))
 
 
 def benefit_prevalence(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct postings, inferred postings and share per benefit type."""
     return skill_reports.benefit_prevalence(typed(spark, folder, "job_postings"),
                                             typed(spark, folder, "benefits"))
 
 
 def job_industry_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Postings per industry id of the posting itself."""
     return skill_reports.job_industry_counts(typed(spark, folder, "job_postings"),
                                              typed(spark, folder, "job_industries"))
 
@@ -260,19 +294,23 @@ def job_industry_counts(spark: SparkSession, folder: str) -> DataFrame:
 # Company reports ------------------------------------------------------------
 
 def top_companies_by_postings(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty companies with the most postings."""
     return company_reports.top_companies_by_postings(typed(spark, folder, "job_postings"),
                                                      typed(spark, folder, "companies"))
 
 
 def latest_company_headcount(spark: SparkSession, folder: str) -> DataFrame:
+    """Each company's latest headcount snapshot."""
     return company_reports.latest_company_headcount(typed(spark, folder, "employee_counts"))
 
 
 def company_growth(spark: SparkSession, folder: str) -> DataFrame:
+    """Headcount change between each company's first and last snapshot."""
     return company_reports.company_growth(typed(spark, folder, "employee_counts"))
 
 
 def headcount_at_posting(spark: SparkSession, folder: str) -> DataFrame:
+    """The posting company's headcount as recorded at or before each listing."""
     return company_reports.headcount_at_posting(typed(spark, folder, "job_postings"),
                                                 typed(spark, folder, "employee_counts"))
 
@@ -288,40 +326,48 @@ def company_profiles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def speciality_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Companies and spellings per speciality normal form."""
     return company_reports.speciality_counts(typed(spark, folder, "company_specialities"))
 
 
 def industry_name_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Industry spellings grouped under one normal form."""
     return company_reports.industry_name_variants(typed(spark, folder, "company_industries"))
 
 
 # Data quality ---------------------------------------------------------------
 
 def orphan_postings(spark: SparkSession, folder: str) -> DataFrame:
+    """Postings every company report loses, with the reason."""
     return quality_reports.orphan_postings(typed(spark, folder, "job_postings"),
                                            typed(spark, folder, "companies"))
 
 
 def orphan_child_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Benefit, skill and posting-industry rows naming unknown postings."""
     children = {name: typed(spark, folder, name)
                 for name in ("benefits", "job_skills", "job_industries")}
     return quality_reports.orphan_child_rows(typed(spark, folder, "job_postings"), children)
 
 
 def duplicate_keys_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Repeated keys, repeated rows and missing keys per typed table."""
     tables = {spec.name: (typed(spark, folder, spec.name), spec.key) for spec in ds.ALL}
     return quality_reports.duplicate_keys_report(tables)
 
 
 def column_null_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Nulls, non-nulls and distinct values per typed posting column."""
     return quality_reports.column_null_profile(typed(spark, folder, "job_postings"))
 
 
 def duplicate_descriptions(spark: SparkSession, folder: str) -> DataFrame:
+    """Descriptions reused verbatim by several job ids."""
     return quality_reports.duplicate_descriptions(typed(spark, folder, "job_postings"))
 
 
 def near_duplicate_postings(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of postings with nearly the same description."""
     return quality_reports.near_duplicate_postings(typed(spark, folder, "job_postings"))
 
 
@@ -337,18 +383,22 @@ def load_json_records(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def load_companies(spark: SparkSession, folder: str) -> DataFrame:
+    """Load company JSON records into the raw companies table."""
     return load_json_records(spark, folder, "companies")
 
 
 def load_company_industries(spark: SparkSession, folder: str) -> DataFrame:
+    """Load company-industry JSON records into their raw table."""
     return load_json_records(spark, folder, "company_industries")
 
 
 def load_company_specialities(spark: SparkSession, folder: str) -> DataFrame:
+    """Load company-speciality JSON records into their raw table."""
     return load_json_records(spark, folder, "company_specialities")
 
 
 def load_job_industries(spark: SparkSession, folder: str) -> DataFrame:
+    """Load posting-industry JSON records into their raw table."""
     return load_json_records(spark, folder, "job_industries")
 
 
@@ -373,32 +423,39 @@ def typed_from_json_arrays(spark: SparkSession, paths: str | list[str], name: st
 # Learned reports --------------------------------------------------------------
 
 def salary_prediction(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted salary for postings that state none."""
     return predictions.salary_prediction(*_postings_and_industries(spark, folder))
 
 
 def work_type_from_description(spark: SparkSession, folder: str) -> DataFrame:
+    """Work type learned from text and filled in where missing."""
     return predictions.work_type_from_description(typed(spark, folder, "job_postings"))
 
 
 def company_skill_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Companies clustered by the skill mix of their postings."""
     return predictions.company_skill_clusters(typed(spark, folder, "job_postings"),
                                               typed(spark, folder, "job_skills"))
 
 
 def daily_postings_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily postings forecast per work type."""
     return predictions.daily_postings_forecast(typed(spark, folder, "job_postings"))
 
 
 # Pay on a yearly footing and re-posting -----------------------------------------
 
 def annualized_salary_by_industry(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean and median yearly pay per company industry."""
     return pay_reports.annualized_salary_by_industry(*_postings_and_industries(spark, folder))
 
 
 def repost_share_by_company(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of re-posted postings per company."""
     return pay_reports.repost_share_by_company(typed(spark, folder, "job_postings"))
 
 
 def skill_premium_by_industry(spark: SparkSession, folder: str) -> DataFrame:
+    """Yearly pay of postings with a skill against those without, per industry."""
     return pay_reports.skill_premium_by_industry(*_postings_and_industries(spark, folder),
                                                  typed(spark, folder, "job_skills"))
