@@ -28,25 +28,46 @@ def global_top_k(df: DataFrame, order: list[Column], k: int, rank_name: str = "r
     return top.withColumn(rank_name, F.row_number().over(w).cast("bigint"))
 
 
-def weighted_median(df: DataFrame, group: list[str], value: str, weight: str) -> DataFrame:
+def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Join on ``keys`` where NULL matches NULL (a NULL group is a group like any other)."""
+    renamed = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys],
+                           *[c for c in right.columns if c not in keys])
+    cond = [F.col(k).eqNullSafe(F.col(f"_r_{k}")) for k in keys]
+    return left.join(renamed, cond, how).drop(*[f"_r_{k}" for k in keys])
+
+
+def weighted_median(df: DataFrame, group: list[str], value: str, weight: str,
+                    buckets: int = 256) -> DataFrame:
     """Exact median per group of values given with repeat counts.
 
-    ``df`` holds one row per (group, value) with ``weight`` occurrences.  The middle
-    value(s) are found from running counts in value order, so the work per group is
-    proportional to its number of distinct values, not its number of rows.
-    Output: group columns, ``n`` (total weight) and ``median`` (mean of the two middle
-    values when ``n`` is even)."""
-    ordered = Window.partitionBy(*group).orderBy(F.col(value).asc())
-    running = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = Window.partitionBy(*group)
-    with_pos = df.select(
-        *group, value, weight,
-        F.sum(weight).over(running).alias("_cum"),
-        F.sum(weight).over(whole).alias("_n"),
-    )
+    ``df`` holds one row per (group, value) with ``weight`` occurrences.  No task
+    ever orders a whole group: values are first bucketed by approximate quantile
+    bounds of the group (a mergeable sketch), a per-bucket histogram locates the one
+    or two buckets holding the middle positions, and only those buckets are ordered.
+    Output: group columns, ``n`` (total weight) and ``median`` (mean of the two
+    middle values when ``n`` is even)."""
+    fractions = [i / buckets for i in range(1, buckets)]
+    bounds = df.groupBy(*group).agg(
+        F.percentile_approx(value, fractions, 1000).alias("_bounds"), F.sum(weight).alias("_n"))
+    bucket = F.size(F.filter(F.col("_bounds"), lambda b: b < F.col(value)))
+    rows = _null_safe_join(df, bounds, group).select(*group, value, weight, "_n", bucket.alias("_b"))
+    hist = rows.groupBy(*group, "_b").agg(F.sum(weight).alias("_c"), F.first("_n").alias("_n"))
+    through = F.sum("_c").over(Window.partitionBy(*group).orderBy("_b")
+                               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     low = F.floor((F.col("_n") + 1) / 2)
     high = F.floor(F.col("_n") / 2) + 1
-    return with_pos.groupBy(*group).agg(
+    cum = hist.withColumn("_through", through).withColumn("_before", F.col("_through") - F.col("_c"))
+
+    def covers(pos):
+        return (F.col("_before") < pos) & (F.col("_through") >= pos)
+
+    wanted = cum.where(covers(low) | covers(high)).select(*group, "_b", "_before")
+    picked = _null_safe_join(rows, wanted, [*group, "_b"])
+    running = F.col("_before") + F.sum(weight).over(
+        Window.partitionBy(*group, "_b").orderBy(F.col(value).asc())
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    located = picked.withColumn("_cum", running)
+    return located.groupBy(*group).agg(
         F.first("_n").alias("n"),
         F.min(F.when(F.col("_cum") >= low, F.col(value))).alias("_low"),
         F.min(F.when(F.col("_cum") >= high, F.col(value))).alias("_high"),

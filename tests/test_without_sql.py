@@ -191,3 +191,27 @@ def test_company_profiles_shape(spark):
     assert len(ids) == len(set(ids)) and None not in ids
     assert all(r["industries"] == sorted(set(r["industries"])) for r in profiles)
     assert sum(r["nb_offres"] for r in profiles) <= typed(spark, folder, "job_postings").count()
+
+
+def test_weighted_median_matches_python_on_ties_and_a_large_group(spark):
+    import random
+    import statistics
+
+    from jobscope.operators.ranking import weighted_median
+
+    rng = random.Random(3)
+    rows = []
+    for group, values in (("big", 3000), ("small", 3), (None, 40), ("one", 1)):
+        for v in range(values):
+            rows.append((group, float(rng.choice([1, 2, 2, 3, 50, 50, 50, 1000]) + (v % 17)),
+                         rng.randint(1, 4)))
+    agg = Counter()
+    for g, v, w in rows:
+        agg[(g, v)] += w
+    df = spark.createDataFrame([(g, v, w) for (g, v), w in agg.items()], "g string, v double, w bigint")
+    got = {r["g"]: (r["n"], r["median"]) for r in weighted_median(df, ["g"], "v", "w", buckets=16).collect()}
+    expected = {}
+    for g in {g for g, _, _ in rows}:
+        expanded = [v for (gg, v), w in agg.items() if gg == g for _ in range(w)]
+        expected[g] = (len(expanded), statistics.median(expanded))
+    assert got == expected
