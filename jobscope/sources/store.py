@@ -64,9 +64,11 @@ class TableStore:
         return f"{self.namespace(layer)}.{name}"
 
     def ensure_layers(self) -> None:
-        """Create the three namespaces if missing."""
+        """Create the three namespaces if missing, located under the store's folder
+        (not the session's default warehouse)."""
         for layer in LAYERS:
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.namespace(layer)}")
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.namespace(layer)} "
+                           f"LOCATION '{self.base_uri}/catalog/{layer}.db'")
 
     def exists(self, layer: str, name: str) -> bool:
         return self.spark.catalog.tableExists(self.qualified(layer, name))
