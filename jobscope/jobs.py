@@ -150,7 +150,8 @@ def latest_posting_versions(spark: SparkSession, folder: str) -> DataFrame:
     """One current version per job id, written as a table keyed by job_id."""
     store = TableStore.for_session(spark)
     latest = posting_reports.latest_posting_versions(typed(spark, folder, "job_postings"))
-    return store.replace_table("typed", "latest_posting_versions", latest.repartition("job_id"))
+    # Sorted by job_id within each file, so Parquet statistics let lookups skip row groups.
+    return store.replace_table("typed", "latest_posting_versions", latest.sortWithinPartitions("job_id"))
 
 
 def salary_by_title_period(spark: SparkSession, folder: str) -> DataFrame:
@@ -322,7 +323,7 @@ def company_profiles(spark: SparkSession, folder: str) -> DataFrame:
         typed(spark, folder, "company_specialities"), typed(spark, folder, "employee_counts"),
         typed(spark, folder, "job_postings"))
     store = TableStore.for_session(spark)
-    return store.replace_table("typed", "company_profiles", profiles)
+    return store.replace_table("typed", "company_profiles", profiles.sortWithinPartitions("company_id"))
 
 
 def speciality_counts(spark: SparkSession, folder: str) -> DataFrame:
