@@ -11,8 +11,8 @@ which removes the skew of large employers and keeps the shuffle small.  The
 per-industry ranking uses ``row_number`` with a rank filter, which Spark plans
 as a partial top-k (``WindowGroupLimit``) ahead of the shuffle.
 
-Output names follow the published reports: ``nb_offres`` is a posting count,
-``salaire_moyen`` a mean salary and ``rang`` a rank.  Duplicated postings and
+Output columns: ``nb_offres`` is a posting count, ``salaire_moyen`` a mean
+salary and ``rang`` a rank.  Duplicated postings and
 links count again, and salaries are averaged without converting pay periods or
 currencies: the reports describe the data as scraped.
 """
