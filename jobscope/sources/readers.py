@@ -178,6 +178,10 @@ def load_json_dataset(store: TableStore, spec: ds.Dataset, records: DataFrame) -
 
 def raw_documents(records: DataFrame, record_column: str = "raw_data") -> DataFrame:
     """Valid JSON records as variant documents, without writing anything (for jobs
-    that read a raw text table directly)."""
-    return records.select(F.try_parse_json(F.col(record_column)).alias("raw_data")).where(
-        F.col("raw_data").isNotNull())
+    that read a raw text table directly).
+
+    The parse sits in a one-element ``explode``: filters on the document cannot be
+    pushed below a generator, so each record is parsed once instead of once per
+    filter and projection that reads it."""
+    parsed = F.explode(F.array(F.try_parse_json(F.col(record_column))))
+    return records.select(parsed.alias("raw_data")).where(F.col("raw_data").isNotNull())
