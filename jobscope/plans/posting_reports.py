@@ -88,7 +88,10 @@ def title_variants(postings: DataFrame) -> DataFrame:
     postings and rows.  The normal form is computed once per distinct raw title."""
     per_title = postings.where(F.col("title").isNotNull()).groupBy("title", "job_id").agg(
         F.count(F.lit(1)).alias("rows"))
-    forms = per_title.select("title").distinct().select("title", title_form("title").alias("form"))
+    # The one-element explode keeps filters on the form above it, so the Python
+    # normalisation runs once per distinct title.
+    forms = per_title.select("title").distinct().select(
+        "title", F.explode(F.array(title_form("title"))).alias("form"))
     merged = per_title.join(forms, "title").where(F.col("form") != "")
     return merged.groupBy("form").agg(
         F.count_distinct("title").alias("spellings"),
