@@ -8,10 +8,13 @@ same code runs on a laptop session or a large cluster.
 Layout:
     sources/    readers for raw CSV and JSON files, and the table store
     functions/  column rules shared by every job (integer rule, epochs, JSON text)
-    operators/  reusable relational building blocks (cleaning, joins, ranking,
-                sketches, text matching, graph and model helpers)
-    plans/      the reports and the full refresh
+    operators/  reusable building blocks (cleaning, skew-aware joins, ranking and
+                exact medians, text normal forms and shingles, graph components,
+                parallelism for small inputs)
+    plans/      the reports, sketches, learned models and the full refresh
     streaming/  incremental and streaming variants of the loads and reports
+    datasets.py the eight dataset specs
+    settings.py session settings recommended for large runs
     jobs.py     one runnable function per job, taking (spark, input_folder)
 """
 
