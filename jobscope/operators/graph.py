@@ -1,10 +1,11 @@
-"""Connected components over DataFrames by minimum-label propagation.
+"""Connected components over DataFrames by alternating star contraction.
 
-Every node starts with its own id as label; each round, a node takes the
-smallest label among itself and its neighbours.  The loop stops when no label
-changes, which takes as many rounds as the graph's diameter.  Each round's
-labels are written to the shared folder, so the plan does not grow with the
-number of rounds and a lost executor costs one round at most.
+Edges point from a node to a smaller one.  Each pass hangs every node's larger
+neighbours on the smallest node it knows (large star), then does the same for its
+smaller neighbours (small star), until every component is one star around its
+smallest node.  A long chain shrinks by a constant factor per pass, so passes grow
+with the logarithm of its length.  Every pass writes its edges to the shared folder:
+the plan stays short, and a lost executor costs one pass at most.
 """
 
 from __future__ import annotations
@@ -15,26 +16,40 @@ from pyspark.sql import functions as F
 from jobscope.sources.store import materialize
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def large_star(pairs: DataFrame) -> DataFrame:
+    """Hang every node on the smallest neighbour of its smaller neighbour."""
+    sides = pairs.select(F.col("lo").alias("node"), F.least("lo", "hi").alias("least")).unionByName(
+        pairs.select(F.col("hi").alias("node"), F.col("lo").alias("least")))
+    least = sides.groupBy("node").agg(F.min("least").alias("least"))
+    return pairs.join(least, pairs["lo"] == least["node"]).select(F.col("least").alias("lo"), "hi").distinct()
+
+
+def small_star(pairs: DataFrame) -> DataFrame:
+    """Hang a node and its smaller neighbours on the smallest of them."""
+    least = pairs.groupBy("hi").agg(F.min("lo").alias("least"))
+    moved = pairs.join(least, "hi").where("lo != least").select(F.col("least").alias("lo"), F.col("lo").alias("hi"))
+    return moved.unionByName(least.select(F.col("least").alias("lo"), "hi")).distinct()
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label each node (``id``) with the smallest id of its component (``component``).
 
     ``edges`` holds (``src``, ``dst``) pairs and is treated as undirected; edge ends
-    missing from ``nodes`` are added.  Ids must be comparable (numbers or text)."""
-    both = edges.select("src", "dst").unionByName(
-        edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
-    ).where(F.col("src").isNotNull() & F.col("dst").isNotNull()).distinct()
-    both = materialize(both, "graph-edges")
-    ids = nodes.select("id").unionByName(both.select(F.col("src").alias("id"))).distinct()
-    labels = materialize(ids.select("id", F.col("id").alias("component")), "graph-labels")
-    for _ in range(max_rounds):
-        offers = both.join(labels.withColumnRenamed("id", "src"), "src").groupBy(
-            F.col("dst").alias("id")).agg(F.min("component").alias("offer"))
-        updated = labels.join(offers, "id", "left").select(
-            "id", F.least(F.col("component"), F.coalesce(F.col("offer"), F.col("component")))
-            .alias("component"), (F.col("offer") < F.col("component")).alias("_changed"))
-        updated = materialize(updated, "graph-labels")
-        changed = updated.where(F.col("_changed")).limit(1).count()
-        labels = updated.drop("_changed")
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+    missing from ``nodes`` are added, edges with a missing end are ignored.  Ids must be
+    comparable (numbers or text)."""
+    pairs = materialize(edges.where("src != dst").select(
+        F.least("src", "dst").alias("lo"), F.greatest("src", "dst").alias("hi")).distinct(), "graph-edges")
+    ids = nodes.select("id").unionByName(pairs.select(F.col("lo").alias("id"))).unionByName(
+        pairs.select(F.col("hi").alias("id"))).where("id IS NOT NULL").distinct()
+
+    def fingerprint(df: DataFrame) -> tuple:
+        return tuple(df.agg(F.count("*"), F.bit_xor(F.xxhash64("lo", "hi"))).first())
+
+    state = fingerprint(pairs)
+    while state[0]:
+        pairs = materialize(small_star(materialize(large_star(pairs), "graph-edges")), "graph-edges")
+        before, state = state, fingerprint(pairs)
+        if state == before:
+            break
+    return ids.join(pairs, ids["id"] == pairs["hi"], "left").select(
+        "id", F.coalesce("lo", "id").alias("component"))
