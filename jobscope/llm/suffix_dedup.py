@@ -4,10 +4,11 @@
 steps:
 
 1. Equal texts are one text, at their smallest id; the others are removed whole.
-2. Every 100-byte window has an anchor, the 24 bytes in it with the smallest hash, so
+2. Every 100-byte window has an anchor, the 32 bytes in it with the smallest hash, so
    equal windows have equal anchors.  Anchors that occur once are done with.
 3. Neighbouring windows with one anchor form a piece.  Of equal pieces all but the
-   earliest are removed whole.
+   earliest are removed whole.  Steps 2 and 3 settle what they can within each task
+   first, so an anchor or piece that many texts share sends a row per task, not per text.
 4. Different pieces with one anchor meet in one task, which merges the Burrows-Wheeler
    transforms of its shards (see ``interleave``) and reads repeated windows from it.
 
@@ -28,17 +29,20 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import xxhash
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import StringType
 
-from jobscope.llm.interleave import LENGTH, hash_24, repeats
+from jobscope.llm.interleave import LENGTH, ODD, hash_24, repeats, words_at
 from jobscope.sources.store import materialize, new_stamp, shared_folder
 
-ANCHOR = 24
+ANCHOR = 32
+KEY_BITS = (1 << 48) - 1  # keys only pick candidates: shorter ones travel lighter
 SLICE_BYTES = 1 << 20
 MERGE_BYTES = 1 << 21
+SETTLED_ROWS = 1 << 21
 MANY_PIECES = 10_000
 LAST = (1 << 63) - 1
 
@@ -73,7 +77,7 @@ def pieces_of(texts: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray, np.n
 def pieces_in(parts: list[bytes], owners: list[int], offsets: list[int]) -> tuple:
     data = np.frombuffer(b"".join(parts) + bytes(ANCHOR), np.uint8)
     count = len(data) - ANCHOR
-    hashes, places = hash_24(data, count), np.uint64((1 << 24) - 1)
+    hashes, places = (hash_24(data, count) + words_at(data, 24, count)) * ODD[3], np.uint64((1 << 24) - 1)
     # Of equal hashes in a window the first counts, so the choice depends on the bytes only.
     least = smallest_in_windows((hashes & ~places) | np.arange(count, dtype="<u8"), LENGTH - ANCHOR + 1)
     sizes = np.array([len(p) for p in parts])
@@ -88,30 +92,117 @@ def pieces_in(parts: list[bytes], owners: list[int], offsets: list[int]) -> tupl
     first, windows = first[inside[first]], windows[inside[first]]
     owner = number[first]
     start = first - (ends - sizes)[owner] + np.array(offsets)[owner]
-    return np.array(owners)[owner], start, windows + LENGTH - 1, hashes[least[first] & places].view("<i8")
+    return np.array(owners)[owner], start, windows + LENGTH - 1, (hashes[least[first] & places] >> np.uint64(16)).view("<i8")
 
 
 def anchors_of_split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(anchor, text_key, state) of every piece.  State 0: its anchor is single in this task;
+    1: it stands for an anchor that came up several times; else: it is another of those."""
+    anchors, owners, size = [], [], 0
+
+    def settled() -> pa.RecordBatch:
+        anchor, text = np.concatenate(anchors), np.concatenate(owners)
+        order = np.argsort(anchor)
+        anchor, text = anchor[order], text[order]
+        again = np.zeros(len(anchor), dtype=bool)
+        again[1:] = anchor[1:] == anchor[:-1]
+        state = np.where(again, text | 2, 0)
+        state[:-1][again[1:] & ~again[:-1]] = 1
+        return pa.RecordBatch.from_arrays([pa.array(x) for x in (anchor, text, state)], names=["anchor", "text_key", "state"])
+
     for batch in batches:
         keys = batch.column(0).to_numpy()
         for owner, _, _, anchor in pieces_of(batch.column(1).to_pylist()):
-            yield pa.RecordBatch.from_arrays([pa.array(anchor), pa.array(keys[owner])], names=["anchor", "text_key"])
+            anchors.append(anchor)
+            owners.append(keys[owner])
+            size += len(anchor)
+            if size >= SETTLED_ROWS:
+                yield settled()
+                anchors, owners, size = [], [], 0
+    if size:
+        yield settled()
+
+
+def shared_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows whose anchor came up several times in a task or in several tasks; single ones
+    and the stand-ins of others arrive side by side, ordered by anchor."""
+    waiting, known = None, False  # the last row with state 0 or 1, and whether its anchor is shared
+    for batch in batches:
+        anchor, text, state = (c.to_numpy() for c in batch.columns)
+        side = state < 2
+        same = np.zeros(len(anchor), dtype=bool)
+        rows = np.flatnonzero(side)
+        equal = anchor[rows[1:]] == anchor[rows[:-1]]
+        same[rows[1:]] |= equal
+        same[rows[:-1]] |= equal
+        kept_anchor, kept_text = [], []
+        if len(rows) and waiting:
+            if anchor[rows[0]] == waiting[0]:
+                same[rows[0]] = True
+                known = True
+            if known:
+                kept_anchor.append([waiting[0]])
+                kept_text.append([waiting[1]])
+        kept = same | (state > 0)
+        if len(rows):
+            last = rows[-1]
+            waiting, known = (int(anchor[last]), int(text[last])), bool(kept[last])
+            kept[last] = False
+        kept_anchor.append(anchor[kept])
+        kept_text.append(text[kept])
+        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x).astype(np.int64)) for x in (kept_text, kept_anchor)],
+                                         names=["text_key", "anchor"])
+    if waiting and known:
+        yield pa.RecordBatch.from_arrays([pa.array([waiting[1]]), pa.array([waiting[0]])], names=["text_key", "anchor"])
+
+
+PIECE = {"anchor": pa.int64(), "digest": pa.int64(), "text_key": pa.int64(), "place": pa.int64(), "start": pa.int64(),
+         "length": pa.int64(), "copy": pa.bool_()}
 
 
 def shared_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The pieces of each text whose anchor is in the text's list of shared anchors."""
+    """The pieces of each text whose anchor is in the text's list of shared anchors; ``copy`` marks
+    those that an earlier piece of this task equals."""
+    found, size = [], 0
+
+    def settled() -> pa.RecordBatch:
+        anchor, digest, text, place, start, length = (np.concatenate(x) for x in zip(*found))
+        order = np.lexsort((start, place, digest))
+        digest, place, start = digest[order], place[order], start[order]
+        head = np.ones(len(digest), dtype=bool)
+        head[1:] = digest[1:] != digest[:-1]
+        leader = np.maximum.accumulate(np.where(head, np.arange(len(head)), 0))
+        copy = (place != place[leader]) | (start != start[leader])
+        return pa.RecordBatch.from_arrays([pa.array(x) for x in (
+            anchor[order], digest, text[order], place, start, length[order], copy)], names=list(PIECE))
+
     for batch in batches:
         keys, place, texts, lists = batch.column(0).to_numpy(), batch.column(1).to_numpy(), batch.column(2).to_pylist(), batch.column(3)
         sizes = lists.value_lengths().to_numpy()
-        # One sorted list of (text, anchor) pairs, mixed into one number each.
-        listed = lists.flatten().to_numpy() ^ np.repeat(np.arange(len(sizes)) * 0x9E3779B97F4A7, sizes)
+        # (text, anchor) pairs, mixed into one number each; a false match only adds a candidate.
+        listed = lists.flatten().to_numpy() ^ np.repeat(np.arange(len(sizes)) << 46, sizes)
         for owner, start, length, anchor in pieces_of(texts):
-            kept = np.isin(anchor ^ (owner * 0x9E3779B97F4A7), listed)
+            kept = np.isin(anchor ^ (owner << 46), listed)
             owner, start, length, anchor = owner[kept], start[kept], length[kept], anchor[kept]
-            pieces = [texts[o][s:s + n] for o, s, n in zip(owner.tolist(), start.tolist(), length.tolist())]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(anchor), pa.array(keys[owner]), pa.array(place[owner]), pa.array(start), pa.array(pieces, pa.binary())],
-                names=["anchor", "text_key", "place", "start", "piece"])
+            digests = b"".join([xxhash.xxh64_digest(texts[o][s:s + n]) for o, s, n in zip(
+                owner.tolist(), start.tolist(), length.tolist())])
+            found.append((anchor, np.frombuffer(digests, ">i8").astype("<i8"), keys[owner], place[owner], start, length))
+            size += len(anchor)
+        if size >= SETTLED_ROWS:
+            yield settled()
+            found, size = [], 0
+    if size:
+        yield settled()
+
+
+def border_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The bytes of the listed pieces of each text."""
+    for batch in batches:
+        rows = [(b["anchor"], key, place, b["start"], data[b["start"]:b["start"] + b["length"]], b["different"])
+                for key, place, data, borders in zip(*(c.to_pylist() for c in batch.columns)) for b in borders]
+        if rows:
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*rows)],
+                                             names=["anchor", "text_key", "place", "start", "piece", "different"])
 
 
 # Repeated windows ---------------------------------------------------------------------
@@ -189,7 +280,7 @@ def distinct_texts(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
     spark = docs.sparkSession
     placed = with_place(docs.select(f"`{doc_id}`", f"`{text}`"), doc_id, text).where(F.octet_length(text_bytes(text)) >= LENGTH)
     first = placed.groupBy("_digest").agg(F.min("_place").alias("_place"))
-    key = F.xxhash64("_digest", "_place").alias("text_key")
+    key = F.xxhash64("_digest", "_place").bitwiseAND(F.lit(KEY_BITS)).alias("text_key")
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     texts = placed.select(key, F.col("_place").alias("place"), F.col("_digest").alias("digest"),
                           text_bytes(text).alias("data")).repartition(buckets, "text_key")
@@ -205,27 +296,29 @@ def distinct_texts(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
 
 def repeated_ranges(texts: DataFrame) -> DataFrame:
     """(``text_key``, ``place``, ``begin``, ``end``): byte ranges to remove; they may overlap."""
-    anchors = texts.select("text_key", "data").mapInArrow(anchors_of_split, "anchor long, text_key long")
-    anchors = materialize(anchors, "anchors")
-    shared = anchors.groupBy("anchor").count().where("count > 1").select("anchor")
-    lists = anchors.join(shared, "anchor").groupBy("text_key").agg(F.collect_set("anchor").alias("anchors"))
+    anchors = texts.select("text_key", "data").mapInArrow(anchors_of_split, "anchor long, text_key long, state long")
+    met = anchors.repartition("anchor", F.when(F.col("state") < 2, 0).otherwise(F.col("state")))
+    shared = met.sortWithinPartitions("anchor").mapInArrow(shared_anchors, "text_key long, anchor long")
+    lists = shared.groupBy("text_key").agg(F.collect_set("anchor").alias("anchors"))
     pieces = texts.join(lists.hint("shuffle_hash"), "text_key").select("text_key", "place", "data", "anchors").mapInArrow(
-        shared_pieces, "anchor long, text_key long, place long, start long, piece binary")
-    pieces = materialize(pieces, "pieces")
-
-    same = ["anchor", "digest"]
-    marked = pieces.withColumn("digest", F.xxhash64("piece"))
-    first = marked.groupBy(*same).agg(F.min(F.struct("place", "start")).alias("first"))
-    placed = marked.join(first, same)
-    here = F.struct("place", "start")
-    copies = placed.where(here > F.col("first")).select(
-        "text_key", "place", F.col("start").alias("begin"), (F.col("start") + F.octet_length("piece")).alias("end"))
-    several = first.groupBy("anchor").agg(F.count("*").alias("different")).where("different > 1")
-    borders = materialize(placed.where(here == F.col("first")).drop("digest", "first").join(several, "anchor"), "borders")
-    merged = borders.where(F.col("different") <= MANY_PIECES).drop("different").repartition("anchor").sortWithinPartitions(
-        "anchor").select("anchor", "text_key", "place", "start", "piece").mapInArrow(
-        merge_split, "text_key long, place long, begin long, end long")
-    return copies.unionByName(merged).unionByName(later_by_bytes(borders.where(F.col("different") > MANY_PIECES)))
+        shared_pieces, "anchor long, digest long, text_key long, place long, start long, length long, copy boolean")
+
+    rank = F.rank().over(Window.partitionBy("anchor", "digest").orderBy("place", "start"))
+    ranked = materialize(pieces, "pieces")
+    first = materialize(ranked.where("NOT copy").withColumn("rank", rank), "first-pieces")
+    ends = ["text_key", "place", F.col("start").alias("begin"), (F.col("start") + F.col("length")).alias("end")]
+    copies = ranked.where("copy").select(*ends).unionByName(first.where("rank > 1").select(*ends))
+
+    several = first.where("rank = 1").groupBy("anchor").agg(F.count("*").alias("different")).where("different > 1")
+    borders = first.where("rank = 1").join(several, "anchor").groupBy("text_key", F.col("place").alias("_at")).agg(
+        F.collect_set(F.struct("anchor", "start", "length", "different")).alias("borders"))
+    cut_out = texts.join(borders.hint("shuffle_hash"), "text_key").where("place = _at").select(
+        "text_key", "place", "data", "borders").mapInArrow(
+        border_pieces, "anchor long, text_key long, place long, start long, piece binary, different long")
+    cut_out = materialize(cut_out, "borders")
+    merged = cut_out.where(F.col("different") <= MANY_PIECES).drop("different").repartition("anchor").sortWithinPartitions(
+        "anchor").mapInArrow(merge_split, "text_key long, place long, begin long, end long")
+    return copies.unionByName(merged).unionByName(later_by_bytes(cut_out.where(F.col("different") > MANY_PIECES)))
 
 
 def cut_ranges(data: bytes, ranges: list[dict]) -> tuple[int, int, bytes]:
