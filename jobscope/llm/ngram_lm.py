@@ -113,25 +113,33 @@ class Model:
             ids[mine], counts[mine] = at + base, arrays["count"][at]
         return ids, counts
 
-    def find_pairs(self, before: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Log probability of each word after the one before it (nan: no such pair), and the log
-        share of mass that the word before leaves to others."""
-        chance, left = np.full(len(word), np.nan), np.zeros(len(word))
-        shard = np.searchsorted([first for first, _ in self.pairs], before, "right") - 1
-        for number in np.unique(shard[(before >= 0) & (shard >= 0)]):
+    def contexts(self, ids: np.ndarray) -> dict[str, np.ndarray]:
+        """For each word, by number: the file and range that hold its followers, and the log share
+        of mass that it leaves to all other words."""
+        found = {"file": np.full(len(ids), -1), "begin": np.zeros(len(ids), np.int64), "end": np.zeros(len(ids), np.int64),
+                 "left": np.zeros(len(ids))}
+        shard = np.searchsorted([first for first, _ in self.pairs], ids, "right") - 1
+        for number in np.unique(shard[shard >= 0]):
             first, uri = self.pairs[number]
-            arrays, mine = map_arrays(uri), np.flatnonzero((shard == number) & (before >= first))
-            context = before[mine] - first
-            inside = context < len(arrays["left"])
-            mine, context = mine[inside], context[inside]
-            left[mine] = arrays["left_value"][arrays["left"][context]]
-            pointers = EliasFano(arrays, "pointer")
-            begin, end = pointers[context].astype(np.int64), pointers[context + 1].astype(np.int64)
+            arrays = map_arrays(uri)
+            mine = np.flatnonzero((shard == number) & (ids - first < len(arrays["left"])))
+            at, pointers = ids[mine] - first, EliasFano(arrays, "pointer")
+            found["file"][mine] = number
+            found["begin"][mine], found["end"][mine] = pointers[at], pointers[at + 1]
+            found["left"][mine] = arrays["left_value"][arrays["left"][at]]
+        return found
+
+    def find_pairs(self, contexts: dict[str, np.ndarray], before: np.ndarray, word: np.ndarray) -> np.ndarray:
+        """Log probability of each word after the context ``before`` points to (nan: no such pair)."""
+        chance, file = np.full(len(word), np.nan), np.where(word >= 0, contexts["file"][before], -1)
+        for number in np.unique(file[file >= 0]):
+            arrays, mine = map_arrays(self.pairs[number][1]), np.flatnonzero(file == number)
+            begin, end = contexts["begin"][before[mine]], contexts["end"][before[mine]]
             at = successor(arrays["word"].__getitem__, begin, end, word[mine])
             hit = at < end
             hit[hit] = arrays["word"][at[hit]] == word[mine][hit]
             chance[mine[hit]] = arrays["chance_value"][arrays["chance"][at[hit]]]
-        return chance, left
+        return chance
 
 
 def quantised(values: np.ndarray, name: str) -> dict[str, np.ndarray]:
@@ -222,8 +230,9 @@ def score_texts(texts: list[str | None], model: Model) -> Iterator[np.ndarray]:
     for codes, sizes, words in token_chunks(texts):
         ids, counts = model.find_words(words)
         alone = np.log10(model.word_chance(counts))
-        chance, left = model.find_pairs(ids[pairs_of(codes, sizes, 0)], ids[codes])
-        score = np.where(np.isnan(chance), left + alone[codes], chance)
+        contexts, before = model.contexts(ids), pairs_of(codes, sizes, 0)
+        chance = model.find_pairs(contexts, before, ids[codes])
+        score = np.where(np.isnan(chance), contexts["left"][before] + alone[codes], chance)
         starts = np.cumsum(sizes) - sizes
         yield np.column_stack([sizes, np.add.reduceat((counts > 0)[codes].astype(np.int64), starts),
                                np.add.reduceat(alone[codes], starts), np.add.reduceat(score, starts)])
