@@ -120,12 +120,21 @@ def json_member_present(doc: str | Column, member: str) -> Column:
 def json_text(doc: str | Column, member: str) -> Column:
     """A top-level member as text: string content, shortest number text, or JSON text
     of an object or array.  JSON null and a missing member give NULL."""
-    return F.variant_get(as_col(doc), f"$.{member}", "string")
+    text = F.variant_get(as_col(doc), f"$.{member}", "string")
+    # Numbers with an exponent are doubles, whose text would end in ".0".
+    number = F.schema_of_variant(F.variant_get(as_col(doc), f"$.{member}", "variant")) == "DOUBLE"
+    return F.when(text.endswith(".0") & number, F.substring_index(text, ".", 1)).otherwise(text)
 
 
-def json_integer(doc: str | Column, member: str) -> Column:
-    """A member's text read by the integer rule, so ``7``, ``7.0`` and ``"7"`` agree."""
-    return to_integer(json_text(doc, member), member)
+def json_document(record: str | Column) -> Column:
+    """The record as a variant document, or NULL unless it is exactly one JSON value.
+
+    Spark's parser stops after the first value.  Text that follows it would have to be
+    valid both as a further array element and as a further object member, which no text is."""
+    record = as_col(record)
+    element = F.try_parse_json(F.concat(F.lit("["), record, F.lit("]")))
+    member = F.try_parse_json(F.concat(F.lit('{"v":'), record, F.lit("}")))
+    return F.when(element.isNotNull(), F.variant_get(member, "$.v", "variant"))
 
 
 def round_half_away(c: str | Column, scale: int = 2) -> Column:

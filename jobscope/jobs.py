@@ -95,35 +95,40 @@ def postings_with_company(spark: SparkSession, folder: str) -> DataFrame:
 
 # The five reports and their drill-downs -------------------------------------
 
+def published_report(spark: SparkSession, folder: str, name: str, *datasets: str) -> DataFrame:
+    """Write the typed tables a report reads, publish the report's view over them and
+    return the view's rows.  The view follows every later rebuild of the tables."""
+    store = TableStore.for_session(spark)
+    for dataset in datasets:
+        store.replace_table("typed", dataset, typed(spark, folder, dataset))
+    store.publish_view(name, reports.view_sql(name, store.namespace("typed")))
+    return store.table("report", name)
+
+
 def top_titles_by_industry(spark: SparkSession, folder: str) -> DataFrame:
-    """The ten most-posted titles per company industry, ranked.  The same SQL defines the
-    published view ``<prefix>_report.top_titles_by_industry`` (see ``publish_report_views``)."""
-    return reports.top_titles_by_industry(typed(spark, folder, "job_postings"),
-                                          typed(spark, folder, "company_industries"))
+    """The ten most-posted titles per company industry, ranked."""
+    return published_report(spark, folder, "top_titles_by_industry", "job_postings", "company_industries")
 
 
 def top_salaries_by_industry(spark: SparkSession, folder: str) -> DataFrame:
     """The ten best-paid titles per company industry by exact mean stated salary, rounded
-    to cents.  The same SQL defines the published view of that name."""
-    return reports.top_salaries_by_industry(typed(spark, folder, "job_postings"),
-                                            typed(spark, folder, "company_industries"))
+    to cents."""
+    return published_report(spark, folder, "top_salaries_by_industry", "job_postings", "company_industries")
 
 
 def postings_by_company_size(spark: SparkSession, folder: str) -> DataFrame:
-    """Postings per company size class, ascending by size (NULL last); also a published view."""
-    return reports.postings_by_company_size(typed(spark, folder, "job_postings"),
-                                            typed(spark, folder, "companies"))
+    """Postings per company size class, ascending by size (NULL last)."""
+    return published_report(spark, folder, "postings_by_company_size", "job_postings", "companies")
 
 
 def postings_by_industry(spark: SparkSession, folder: str) -> DataFrame:
-    """Postings per company industry, largest first; also a published view."""
-    return reports.postings_by_industry(typed(spark, folder, "job_postings"),
-                                        typed(spark, folder, "company_industries"))
+    """Postings per company industry, largest first."""
+    return published_report(spark, folder, "postings_by_industry", "job_postings", "company_industries")
 
 
 def postings_by_work_type(spark: SparkSession, folder: str) -> DataFrame:
-    """Postings per formatted work type, largest first; also a published view."""
-    return reports.postings_by_work_type(typed(spark, folder, "job_postings"))
+    """Postings per formatted work type, largest first."""
+    return published_report(spark, folder, "postings_by_work_type", "job_postings")
 
 
 def industry_options(spark: SparkSession, folder: str) -> DataFrame:

@@ -143,16 +143,17 @@ def approx_distinct_companies_by_industry(postings: DataFrame, industries: DataF
 def sample_postings_by_industry(postings: DataFrame, industries: DataFrame, seed: int = 42,
                                 per_industry: int = 100) -> DataFrame:
     """A uniform random sample without replacement of up to ``per_industry`` pairs per
-    industry: every pair gets an independent pseudo-random key from ``seed`` and the
-    smallest keys win (a partial top-k per task, so large industries stay cheap)."""
-    keyed_postings = postings.withColumn("_pk", F.rand(seed))
-    links = industries.withColumn("_ik", F.rand(seed + 1))
-    pairs = joins.keyed_postings(keyed_postings, ["job_id", "title", "_pk"])
-    right = links.select("company_id", "industry", "_ik").where(F.col("company_id").isNotNull())
-    joined = joins.salted_join(pairs, right, "company_id")
-    keyed = joined.withColumn("_key", F.xxhash64(F.col("_pk"), F.col("_ik")))
-    top = top_k_per_group(keyed, ["industry"], [F.col("_key"), F.col("_pk"), F.col("_ik")],
-                          per_industry, rank_name="_r")
+    industry: every pair gets a pseudo-random key and the smallest keys win (a partial
+    top-k per task, so large industries stay cheap).
+
+    The key depends on the seed, the pair and the number of its copy only, so the sample
+    does not change with file splits or cores."""
+    pairs = joins.postings_with_industry(postings, industries).select("industry", "job_id", "title")
+    counted = pairs.groupBy("industry", "job_id", "title").agg(F.count("*").alias("_copies"))
+    copies = counted.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), "_copies")))
+    parts = [F.coalesce(F.col(c).cast("string"), F.lit("\0")) for c in ("industry", "job_id", "title")]
+    keyed = copies.withColumn("_key", F.sha2(F.concat_ws("\1", F.lit(str(seed)), *parts, F.col("_copy")), 256))
+    top = top_k_per_group(keyed, ["industry"], [F.col("_key")], per_industry, rank_name="_r")
     return top.select("industry", "job_id", "title")
 
 

@@ -32,8 +32,8 @@ def salary_by_title_period(postings: DataFrame) -> DataFrame:
 
 
 # A US state in free-text locations: "<text>, XX" or "XX, United States".
-STATE_AT_END = r"^.*, ([A-Z]{2})$"
-STATE_OF_COUNTRY = r"^([A-Z]{2}), United States$"
+STATE_AT_END = r"(?s)^.*, ([A-Z]{2})\z"
+STATE_OF_COUNTRY = r"^([A-Z]{2}), United States\z"
 
 
 def state_of_location(location: str = "location") -> F.Column:
@@ -142,7 +142,7 @@ GROUP BY title, pay_period, currency"""
 POSTINGS_BY_STATE_DUCKDB = _JP + """
 , s AS (SELECT CASE
     WHEN regexp_matches(location, '^[A-Z]{2}, United States$') THEN substr(location, 1, 2)
-    WHEN regexp_matches(location, '^.*, [A-Z]{2}$') THEN substr(location, length(location) - 1, 2)
+    WHEN regexp_matches(location, '(?s)^.*, [A-Z]{2}$') THEN substr(location, length(location) - 1, 2)
   END AS state FROM jp)
 SELECT state, count(*) AS nb_offres FROM s GROUP BY state
 ORDER BY nb_offres DESC, state ASC NULLS LAST"""

@@ -22,13 +22,14 @@ from pyspark.sql import DataFrame, SparkSession
 from jobscope import datasets as ds
 from jobscope.operators.clean import clean_dataset
 from jobscope.plans.reports import REPORT_VIEWS, view_sql
-from jobscope.sources.readers import (LoadResult, raw_table_ddl, read_json_lines, stage_csv,
-                                      stage_json_records)
-from jobscope.sources.store import TableStore, new_stamp
+from jobscope.sources.readers import (LoadResult, raw_table_ddl, read_json_files, read_json_lines,
+                                      stage_csv, stage_json_records)
+from jobscope.sources.store import TableStore, new_stamp, path_exists
 
 CSV = "csv"                  # CSV files with one header line; quoted fields may span lines
 CSV_SINGLE_LINE = "csv_single_line"  # CSV files without newlines inside fields (splittable)
 JSON_LINES = "json_lines"    # one JSON record per line
+JSON_ARRAY = "json_array"    # files that each hold one outer array of documents, or one document
 
 
 @dataclass(frozen=True)
@@ -38,12 +39,19 @@ class Source:
     layout: str
 
 
-def sources_under(base_uri: str) -> dict[str, Source]:
+def sources_under(base_uri: str, spark: SparkSession | None = None) -> dict[str, Source]:
     """The default layout: CSV datasets in ``<base>/<name>/``, JSON datasets as JSON
-    Lines in ``<base>/<name>/``."""
+    Lines in ``<base>/<name>/``.  With a session, a single file ``<base>/<name>.csv`` or
+    ``<base>/<name>.json`` (one outer array) is taken where there is one."""
     base = base_uri.rstrip("/")
-    return {spec.name: Source(f"{base}/{spec.name}", CSV if spec.source == "csv" else JSON_LINES)
-            for spec in ds.ALL}
+
+    def source(spec: ds.Dataset) -> Source:
+        file = f"{base}/{spec.name}.{spec.source}"
+        if spark is not None and path_exists(spark, file):
+            return Source(file, CSV if spec.source == "csv" else JSON_ARRAY)
+        return Source(f"{base}/{spec.name}", CSV if spec.source == "csv" else JSON_LINES)
+
+    return {spec.name: source(spec) for spec in ds.ALL}
 
 
 def stage_dataset(store: TableStore, spec: ds.Dataset, source: Source, stamp: str) -> LoadResult:
@@ -52,10 +60,12 @@ def stage_dataset(store: TableStore, spec: ds.Dataset, source: Source, stamp: st
         if spec.source != "csv":
             raise ValueError(f"{spec.name} is a JSON dataset")
         return stage_csv(store, spec, source.path, multi_line=source.layout == CSV, stamp=stamp)
-    if source.layout == JSON_LINES:
+    if source.layout in (JSON_LINES, JSON_ARRAY):
         if spec.source != "json":
             raise ValueError(f"{spec.name} is a CSV dataset")
-        return stage_json_records(store, spec, read_json_lines(store.spark, source.path), stamp=stamp)
+        arrays = source.layout == JSON_ARRAY
+        read = read_json_files if arrays else read_json_lines
+        return stage_json_records(store, spec, read(store.spark, source.path), stamp=stamp, arrays=arrays)
     raise ValueError(f"unknown layout {source.layout!r}")
 
 

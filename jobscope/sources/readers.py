@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from jobscope import datasets as ds
-from jobscope.functions.columns import null_tokens
+from jobscope.functions.columns import json_document, null_tokens
 from jobscope.sources.store import TableStore, empty_folder_like, path_exists
 
 MALFORMED = "_malformed_record"
@@ -67,14 +67,33 @@ def read_json_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
         F.col("value").alias("record"))
 
 
+def read_json_files(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """One record per file (``record`` column), not yet parsed: an outer array of documents
+    or a single one.  Spark's limits on the size of one value hold for a file."""
+    return spark.read.option("recursiveFileLookup", True).text(path, wholetext=True).select(
+        F.col("value").alias("record"))
+
+
+def accept_repeated_members(spark: SparkSession) -> None:
+    """Let Spark's JSON parser take objects that name a member twice; the last value counts."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def parse_json_records(records: DataFrame, record_column: str = "record") -> DataFrame:
     """Parse each record as one JSON value into a variant ``raw_data`` column.
 
     A record that is not valid JSON (or is missing) keeps ``raw_data`` NULL."""
-    return records.select(F.try_parse_json(F.col(record_column)).alias("raw_data"),
+    accept_repeated_members(records.sparkSession)
+    return records.select(F.explode(F.array(json_document(record_column))).alias("raw_data"),
                           F.col(record_column).alias("record"))
 
 
+def array_elements(parsed: DataFrame) -> DataFrame:
+    """One row per element of documents that are arrays; other rows stay as they are."""
+    elements = F.try_variant_get("raw_data", "$", "array<variant>")
+    return parsed.select(F.explode(F.coalesce(elements, F.array("raw_data"))).alias("raw_data"), "record")
+
+
 def read_json_arrays(spark: SparkSession, path: str | list[str], members: list[str]) -> DataFrame:
     """Read files that each hold one outer JSON array of documents (or one bare
     document, or ``[]``), giving one row per element.
@@ -137,10 +156,13 @@ def stage_csv(store: TableStore, spec: ds.Dataset, path: str | list[str],
 
 
 def stage_json_records(store: TableStore, spec: ds.Dataset, records: DataFrame,
-                       stamp: str | None = None) -> LoadResult:
+                       stamp: str | None = None, arrays: bool = False) -> LoadResult:
     """Parse JSON records (one per row of ``records.record``) into a new raw version;
-    records that are not valid JSON go to the rejected folder."""
+    records that are not valid JSON go to the rejected folder.  With ``arrays`` a record
+    may be an array of documents, each of which becomes a row."""
     parsed = parse_json_records(records)
+    if arrays:
+        parsed = array_elements(parsed)
     staged = parsed.select(
         "raw_data",
         F.when(F.col("raw_data").isNull(), F.col("record")).alias(MALFORMED),
@@ -183,5 +205,6 @@ def raw_documents(records: DataFrame, record_column: str = "raw_data") -> DataFr
     The parse sits in a one-element ``explode``: filters on the document cannot be
     pushed below a generator, so each record is parsed once instead of once per
     filter and projection that reads it."""
-    parsed = F.explode(F.array(F.try_parse_json(F.col(record_column))))
+    accept_repeated_members(records.sparkSession)
+    parsed = F.explode(F.array(json_document(record_column)))
     return records.select(parsed.alias("raw_data")).where(F.col("raw_data").isNotNull())

@@ -18,6 +18,7 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 LAYERS = ("raw", "typed", "report")
 
@@ -88,10 +89,15 @@ class TableStore:
         return path
 
     def point_table(self, layer: str, name: str, path: str, schema_ddl: str | None = None) -> None:
-        """Make the catalog name read ``path``; the previous version is untouched."""
+        """Make the catalog name read ``path``; the previous version is untouched.  A version
+        with other columns gets a new catalog entry, as only its location could be changed."""
         self.ensure_layers()
         table = self.qualified(layer, name)
-        if self.exists(layer, name):
+        known = self.exists(layer, name)
+        if known and schema_ddl and T.StructType.fromDDL(schema_ddl).simpleString() != self.table(layer, name).schema.simpleString():
+            self.spark.sql(f"DROP TABLE {table}")  # the entry only: the files are not the catalog's
+            known = False
+        if known:
             self.spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
             self.spark.sql(f"REFRESH TABLE {table}")
         else:

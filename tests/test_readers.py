@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from jobscope import datasets as ds
 from jobscope.operators.clean import clean_json_members
-from jobscope.sources.readers import (load_csv_dataset, parse_json_records, read_json_arrays,
+from jobscope.functions.columns import json_text
+from jobscope.sources.readers import (load_csv_dataset, parse_json_records, read_json_arrays, read_json_files,
                                       stage_json_records)
 from jobscope.sources.store import TableStore
 
@@ -67,3 +68,24 @@ def test_json_arrays_bare_and_empty(spark):
     typed = sorted(clean_json_members(rows, ds.COMPANY_INDUSTRIES).collect(),
                    key=lambda r: (r[0] is None, r[0] or 0))
     assert [tuple(r) for r in typed] == [(1, "A"), (5, "E"), (None, "B")]
+
+
+def test_json_records_are_exactly_one_value(spark):
+    # made-up records: text after the value, two values, a repeated member, an exponent
+    records = spark.createDataFrame([('{"company_id": 1} junk',), ('{"company_id": 2}{"company_id": 3}',), ("",),
+                                     ('{"company_id": 4, "company_id": 5, "zip_code": 1e3}',), ("null",)], "record string")
+    docs = parse_json_records(records).where("raw_data IS NOT NULL")
+    assert sorted(str(r[0]) for r in docs.select(json_text("raw_data", "zip_code")).collect()) == ["1000", "None"]
+
+
+def test_files_with_an_outer_array(spark):
+    folder = tempfile.mkdtemp(prefix="jobscope-arrays-")
+    # made-up files, one of them deliberately cut off
+    write(folder, "a.json", '[{"company_id": 1, "extra": [2]},\n {"company_id": null}, {"industry": "x"}]')
+    write(folder, "b.json", '{"company_id": 3}')
+    write(folder, "c.json", "[]")
+    write(folder, "d.json", '[{"company_id": 4}, {"comp')
+    result = stage_json_records(store_for(spark), ds.COMPANY_INDUSTRIES, read_json_files(spark, folder), arrays=True)
+    assert (result.loaded, result.rejected) == (4, 1)
+    rows = spark.read.schema("raw_data variant").parquet(result.path).selectExpr("to_json(raw_data)").collect()
+    assert sorted(r[0] for r in rows) == ['{"company_id":1,"extra":[2]}', '{"company_id":3}', '{"company_id":null}', '{"industry":"x"}']

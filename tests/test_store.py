@@ -26,6 +26,13 @@ def test_failed_rebuild_keeps_previous_table(spark):
     assert sorted(r[0] for r in store.table("typed", "t").collect()) == [1, 2]
 
 
+def test_rebuild_may_change_columns(spark):
+    store = new_store(spark, "store_columns")
+    store.replace_table("typed", "t", spark.createDataFrame([(1, 2)], "a int, b int"))
+    store.replace_table("typed", "t", spark.createDataFrame([(3, "x")], "a int, c string"))
+    assert [r.asDict() for r in store.table("typed", "t").collect()] == [{"a": 3, "c": "x"}]
+
+
 def test_view_follows_rebuilt_table(spark):
     store = new_store(spark, "store_view")
     store.replace_table("typed", "t", spark.range(3))

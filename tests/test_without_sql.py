@@ -27,7 +27,7 @@ def posting_rows(spark, rows):
 
 
 def shingle_set(text):
-    words = [w for w in re.split(r"[^\w]|_", text.lower()) if w]
+    words = [w.lower() for w in re.split(r"[^\w]|_", text) if w]
     return {" ".join(words[i:i + 3]) for i in range(len(words) - 2)}
 
 
