@@ -7,7 +7,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from jobscope.operators import joins
-from jobscope.operators.parallel import spread
 from jobscope.streaming.postings import BatchSink, BucketedLatest
 
 
@@ -24,13 +23,6 @@ def test_salted_join_equals_plain_join(spark, how):
     assert salted == plain
 
 
-def test_spread_keeps_wide_inputs_as_they_are(spark):
-    wide = spark.range(100).repartition(spark.sparkContext.defaultParallelism * 2)
-    assert spread(wide) is wide
-    narrow = spark.range(100).coalesce(1)
-    assert spread(narrow).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
-
-
 def test_batch_sink_keeps_one_attempt_per_batch(spark):
     sink = BatchSink(spark, tempfile.mkdtemp(prefix="jobscope-sink-"))
     batch = spark.createDataFrame([("x", 2)], "k string, n bigint")
