@@ -29,6 +29,6 @@ def test_no_python_and_no_cartesian_product(spark, name):
 def test_report_scans_read_only_needed_columns(spark):
     df = jobs.postings_by_work_type(spark, data_dir("sf0.001"))
     physical = plan(df)
-    scan = [line for line in physical.splitlines() if "job_postings.parquet" in line]
-    assert scan, physical
-    assert "ReadSchema: struct<job_id:string,formatted_work_type:string>" in scan[0]
+    scan = [line for line in physical.splitlines() if "FileScan parquet" in line]
+    assert len(scan) == 1, physical
+    assert "ReadSchema: struct<job_id:bigint,formatted_work_type:string>" in scan[0]
