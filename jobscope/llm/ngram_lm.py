@@ -33,7 +33,8 @@ from jobscope.sources.store import materialize, new_stamp, shared_folder
 ADDED = 0.1
 DISCOUNT = 0.75
 MIN_COUNT = 2
-CHUNK_TOKENS = 1 << 20
+CHUNK_TOKENS = 1 << 18
+TEXTS_AT_ONCE = 256
 TOP = 1 << 63
 
 
@@ -45,6 +46,12 @@ class Numbers(dict):
         return number
 
 
+def texts_of(column: pa.Array) -> Iterator[str | None]:
+    """The texts of a batch, of which only a few are Python strings at a time."""
+    for at in range(0, len(column), TEXTS_AT_ONCE):
+        yield from column.slice(at, TEXTS_AT_ONCE).to_pylist()
+
+
 def token_chunks(texts: Iterator[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Chunks of whole texts: (word number of every token, tokens per text, hash of every word).
     Word 0 is the end token."""
@@ -77,7 +84,7 @@ def pairs_of(tokens: np.ndarray, sizes: np.ndarray, end: int) -> np.ndarray:
 
 def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for tokens, _, words in token_chunks(batch.column(0).to_pylist()):
+        for tokens, _, words in token_chunks(texts_of(batch.column(0))):
             yield pa.RecordBatch.from_arrays([pa.array(words), pa.array(np.bincount(tokens, minlength=len(words)))],
                                              names=["word", "count"])
 
@@ -188,7 +195,7 @@ def train(texts: DataFrame) -> Model:
 
     def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for codes, sizes, words in token_chunks(batch.column(0).to_pylist()):
+            for codes, sizes, words in token_chunks(texts_of(batch.column(0))):
                 ids, seen = model.find_words(words)
                 ids[seen < MIN_COUNT] = -1
                 before, word = ids[pairs_of(codes, sizes, 0)], ids[codes]
@@ -225,7 +232,7 @@ def counts_at(model: Model, ids: np.ndarray) -> np.ndarray:
     return counts
 
 
-def score_texts(texts: list[str | None], model: Model) -> Iterator[np.ndarray]:
+def score_texts(texts: Iterator[str | None], model: Model) -> Iterator[np.ndarray]:
     """Rows of (tokens, known tokens, score by words alone, score) for each text."""
     for codes, sizes, words in token_chunks(texts):
         ids, counts = model.find_words(words)
@@ -248,7 +255,7 @@ def score(docs: DataFrame, model: Model, text: str = "text", out: str = "lm") ->
         for batch in batches:
             if not batch.num_rows:
                 continue
-            found = np.concatenate(list(score_texts(batch.column(1).to_pylist(), model)))
+            found = np.concatenate(list(score_texts(texts_of(batch.column(1)), model)))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(found[:, 0].astype(np.int64)), pa.array(found[:, 1].astype(np.int64)),
                  pa.array(found[:, 2]), pa.array(found[:, 3])], names=["rest", "n_tokens", "n_known", "base_score", "score"])
