@@ -9,6 +9,8 @@ from jobscope.operators import joins
 from jobscope.operators.clean import with_typed_duckdb
 from jobscope.operators.ranking import global_top_k
 from jobscope.operators.text import industry_form, speciality_form
+from jobscope.sources.store import materialize
+
 
 def _company_names(companies: DataFrame) -> DataFrame:
     """One name per non-NULL company id (a non-NULL one when any row has it)."""
@@ -25,10 +27,12 @@ def posting_counts_by_company(postings: DataFrame) -> DataFrame:
 def top_companies_by_postings(postings: DataFrame, companies: DataFrame, k: int = 20) -> DataFrame:
     """The k company ids with the most posting rows, ranked, with a name where known.
 
-    Only the k winners (a bounded set) are broadcast to pick up names."""
-    top = global_top_k(posting_counts_by_company(postings),
-                       [F.col("nb_offres").desc(), F.col("company_id").asc()], k)
-    named = F.broadcast(top).join(_company_names(companies), "company_id", "left")
+    Only the winners' rows of ``companies`` are grouped for names; the k winners are few
+    enough to broadcast, and written once as both joins read them."""
+    top = materialize(global_top_k(posting_counts_by_company(postings),
+                                   [F.col("nb_offres").desc(), F.col("company_id").asc()], k), "top-companies")
+    winners = companies.join(F.broadcast(top.select("company_id")), "company_id", "left_semi")
+    named = top.join(_company_names(winners), "company_id", "left")
     return named.select("company_id", F.col("nb_offres").cast("bigint"), "rang", "name")
 
 
