@@ -7,9 +7,7 @@ quantised to one byte.  Spark counts words and pairs and sorts them into ranges;
 range becomes one file in the shared folder, which scoring tasks map into memory.
 
 Probabilities interpolate discounted pair counts with the word's own: a word never seen
-keeps a share of the mass.  Words seen once in training can only form pairs seen once,
-and those are left to the word level, as is usual for such models; their counts still
-enter the totals.
+keeps a share of the mass.  Every pair seen in training is kept, however rare.
 
 Words are runs of characters other than ASCII white space, A-Z lower-cased; every text is
 closed by an end token, which is also what its first word follows.  A missing text counts
@@ -32,7 +30,6 @@ from jobscope.sources.store import materialize, new_stamp, shared_folder
 
 ADDED = 0.1
 DISCOUNT = 0.75
-MIN_COUNT = 2
 CHUNK_TOKENS = 1 << 18
 TEXTS_AT_ONCE = 256
 TOP = 1 << 63
@@ -175,7 +172,7 @@ def write_pairs(batches: Iterator[pa.RecordBatch], folder: str, model: Model) ->
     pointer = np.searchsorted(before, np.arange(first, first + contexts + 1))
     chance = kept + left[before - first] * model.word_chance(word_count)
     uri = f"{folder}/pairs-{new_stamp()}"
-    write_arrays(uri, {**EliasFano.encode(pointer, len(word) + 1, "pointer"), "word": word,
+    write_arrays(uri, {**EliasFano.encode(pointer, len(word) + 1, "pointer"), "word": word.astype(np.int32),
                        **quantised(np.log10(chance), "chance"), **quantised(np.log10(np.maximum(left, 1e-9)), "left")})
     yield pa.RecordBatch.from_pylist([{"first": first, "size": len(word), "uri": uri}])
 
@@ -196,13 +193,10 @@ def train(texts: DataFrame) -> Model:
     def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for codes, sizes, words in token_chunks(texts_of(batch.column(0))):
-                ids, seen = model.find_words(words)
-                ids[seen < MIN_COUNT] = -1
-                before, word = ids[pairs_of(codes, sizes, 0)], ids[codes]
-                both = (before >= 0) & (word >= 0)
+                ids, _ = model.find_words(words)
                 if distinct >= 1 << 31:
                     raise OverflowError("more than 2**31 different words")
-                pair, count = np.unique(before[both] << 32 | word[both], return_counts=True)
+                pair, count = np.unique(ids[pairs_of(codes, sizes, 0)] << 32 | ids[codes], return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(pair), pa.array(count)], names=["pair", "count"])
 
     def with_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -214,7 +208,7 @@ def train(texts: DataFrame) -> Model:
                 names=["before", "word", "count", "before_count", "word_count"])
 
     pairs = texts.select("text").mapInArrow(count_pairs, "pair long, count long").groupBy("pair").agg(
-        F.sum("count").alias("count")).where(F.col("count") >= MIN_COUNT)
+        F.sum("count").alias("count"))
     pairs = materialize(pairs, "pair-counts").withColumn("before", F.shiftright("pair", 32))
     ranges = pairs.repartitionByRange("before").sortWithinPartitions("pair").select("pair", "count").mapInArrow(
         with_counts, "before long, word long, count long, before_count long, word_count long")
