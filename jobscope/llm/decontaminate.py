@@ -114,33 +114,39 @@ class Passages:
         return found
 
 
-def slices(texts: Iterator[bytes], overlap: int) -> Iterator[tuple[np.ndarray, list[int], list[int], int]]:
-    """Texts joined into slices of about ``SLICE_BYTES``: (bytes, starts, text numbers, offset
-    of the slice in its text).  Long texts come in several slices that share ``overlap`` bytes."""
-    parts, starts, numbers, size = [], [], [], 0
+def slices(texts: Iterator[bytes], overlap: int) -> Iterator[tuple[np.ndarray, list[int], list[int], list[int], int]]:
+    """Texts joined into slices of about ``SLICE_BYTES``: (bytes, starts, text numbers, text
+    lengths, offset of the slice in its text).  Long texts come in several slices that share
+    ``overlap`` bytes."""
+    parts, starts, numbers, lengths, size = [], [], [], [], 0
     for number, data in enumerate(texts):
         if len(data) > SLICE_BYTES:
             for at in range(0, len(data), SLICE_BYTES - overlap):
-                yield np.frombuffer(data[at:at + SLICE_BYTES], np.uint8), [0], [number], at
+                yield np.frombuffer(data[at:at + SLICE_BYTES], np.uint8), [0], [number], [len(data)], at
             continue
         starts.append(size)
         numbers.append(number)
+        lengths.append(len(data))
         parts += [data, b"\0" * overlap]
         size += len(data) + overlap
         if size >= SLICE_BYTES:
-            yield np.frombuffer(b"".join(parts), np.uint8), starts, numbers, 0
-            parts, starts, numbers, size = [], [], [], 0
+            yield np.frombuffer(b"".join(parts), np.uint8), starts, numbers, lengths, 0
+            parts, starts, numbers, lengths, size = [], [], [], [], 0
     if parts:
-        yield np.frombuffer(b"".join(parts), np.uint8), starts, numbers, 0
+        yield np.frombuffer(b"".join(parts), np.uint8), starts, numbers, lengths, 0
 
 
 def leaks_in(texts: list[str | None], passages: Passages) -> list[tuple[int, int, int, int, int]]:
-    """(text number, passage id, start, end, edits) of every passage found in the texts."""
+    """(text number, passage id, start, end, edits) of every passage found in the texts.
+
+    A passage that lacks its first or last bytes may be aligned with some of the padding
+    around its text, so its middle tells which text it is in."""
     rows = set()
-    for data, starts, numbers, offset in slices(map(plain_bytes, texts), passages.longest):
+    for data, starts, numbers, lengths, offset in slices(map(plain_bytes, texts), passages.longest):
         for item, begin, end, edits in passages.find(data):
-            k = int(np.searchsorted(starts, max(begin, 0), "right")) - 1
-            rows.add((numbers[k], passages.ids[item], begin - starts[k] + offset, end - starts[k] + offset, edits))
+            k = int(np.searchsorted(starts, (begin + end) // 2, "right")) - 1
+            shift = offset - starts[k]
+            rows.add((numbers[k], passages.ids[item], max(begin + shift, 0), min(end + shift, lengths[k]), edits))
     return sorted(rows)
 
 
