@@ -46,8 +46,9 @@ def path_of(url: Column) -> Column:
 
 
 def fitting_rule(host: Column, path: Column, rules: list[Rule]) -> Column:
-    """The longest fitting rule as a struct (rule, verdict), or null."""
+    """The longest fitting rule as a struct (rule, verdict), or null.  An empty path is the root."""
     found = F.lit(None).cast("struct<rule:string,verdict:string>")
+    path = F.when(path == "", "/").otherwise(path)
     for rule in sorted(rules, key=lambda r: len(str(r))):
         fits = ((host == rule.host) | host.endswith(f".{rule.host}")) & path.startswith(rule.path)
         found = F.when(fits, F.struct(F.lit(str(rule)).alias("rule"), F.lit(rule.verdict).alias("verdict"))).otherwise(found)
@@ -73,14 +74,19 @@ def page_links(pages: DataFrame, url: str = "url", html: str = "html") -> DataFr
     return links.select("src", whole.alias("dst")).where("src IS NOT NULL AND dst IS NOT NULL")
 
 
-def alias_verdicts(links: DataFrame, rules: list[Rule]) -> DataFrame:
-    """(``node``, ``alias_verdict``) for every linked url whose component holds a rule's verdict."""
-    edges = links.select(normal_url(F.col("src")).alias("src"), normal_url(F.col("dst")).alias("dst"))
+def alias_verdicts(links: DataFrame, urls: DataFrame, rules: list[Rule]) -> DataFrame:
+    """(``node``, ``alias_verdict``) for every linked url whose component holds a rule's verdict.
+
+    Rules are tried on the urls as they are written, in ``links`` and in the column ``url`` of
+    ``urls``; their normal forms, which lack the closing slash, only tell which are the same."""
+    edges = links.select(normal_url(F.col("src")).alias("src"), normal_url(F.col("dst")).alias("dst")).where("src != '' AND dst != ''")
     parts = connected_components(edges.select(F.col("src").alias("id")), edges)
-    address = F.concat(F.lit("http://"), F.col("id"))
-    ruled = parts.withColumn("verdict", fitting_rule(host_of(address), path_of(address), rules)["verdict"])
-    decided = ruled.groupBy("component").agg(F.min("verdict").alias("alias_verdict"))  # allow sorts before block
-    return parts.join(decided.where("alias_verdict IS NOT NULL"), "component").select(F.col("id").alias("node"), "alias_verdict")
+    written = links.select(F.explode(F.array("src", "dst")).alias("url")).unionByName(urls.select("url"))
+    address = F.col("url")
+    ruled = written.select(normal_url(address).alias("id"), fitting_rule(host_of(address), path_of(address), rules)["verdict"].alias(
+        "verdict")).where("verdict IS NOT NULL").groupBy("id").agg(F.min("verdict").alias("verdict"))
+    decided = parts.join(ruled, "id").groupBy("component").agg(F.min("verdict").alias("alias_verdict"))  # allow sorts before block
+    return parts.join(decided, "component").select(F.col("id").alias("node"), "alias_verdict")
 
 
 def judge_urls(pages: DataFrame, rules: list[Rule], redirects: DataFrame | None = None,
@@ -98,6 +104,6 @@ def judge_urls(pages: DataFrame, rules: list[Rule], redirects: DataFrame | None
     judged = pages.select(*rest, host_of(address).alias("host"), path_of(address).alias("path"),
                           normal_url(address).alias("_node"))
     judged = judged.withColumn("_found", fitting_rule(F.col("host"), F.col("path"), rules))
-    known = judged.join(alias_verdicts(links, rules).withColumnRenamed("node", "_node"), "_node", "left")
+    known = judged.join(alias_verdicts(links, pages.select(address.alias("url")), rules).withColumnRenamed("node", "_node"), "_node", "left")
     return known.select(*rest, "host", "path", F.col("_found.rule").alias("rule"),
                         F.coalesce("_found.verdict", "alias_verdict", F.lit("allow")).alias("verdict"))
