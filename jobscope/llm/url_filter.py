@@ -13,15 +13,18 @@ allowed.  Repeated rows get the same verdict each.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from urllib.parse import urljoin
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from jobscope.llm.license_scan import CAPITALS
 from jobscope.operators.graph import connected_components
 
 TRACKING = r"(?<=[?&])(?:utm_[a-z]+|gclid|fbclid|ref)=[^&]*(?:&|$)"
 CANONICAL = (r"(?is)<link\b(?=[^>]*\brel\s*=\s*[\"']?canonical\b)[^>]*\bhref\s*=\s*[\"']?([^\"'\s>]+)")
+BASE = r"(?is)<base\b[^>]*\bhref\s*=\s*[\"']?([^\"'\s>]+)"
 REFRESH = (r"(?is)<meta\b(?=[^>]*\bhttp-equiv\s*=\s*[\"']?refresh\b)[^>]*\burl\s*=\s*[\"']?([^\"'\s>;]+)")
 
 
@@ -62,16 +65,24 @@ def normal_url(url: Column) -> Column:
     return F.concat(host_of(url), F.regexp_replace(path_of(url), "/$", ""), tail)
 
 
+@F.udf(StringType(), useArrow=False)
+def resolved(page: str, base: str, target: str) -> str | None:
+    """The whole url of a link on a page, whose markup may name another base for its links."""
+    try:
+        return urljoin(urljoin(page, base), target)
+    except ValueError:  # not a url
+        return None
+
+
 def page_links(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
-    """(``src``, ``dst``) urls: each page's canonical link and its redirect, as written in
-    its markup; targets on the same host may be relative to the root."""
+    """(``src``, ``dst``) urls: each page's canonical link and its redirect.  Relative targets
+    are resolved against the page's own url; targets that are no address are left out."""
     page, markup = F.col(f"`{url}`"), F.col(f"`{html}`")
     target = F.explode(F.array(F.regexp_extract(markup, CANONICAL, 1), F.regexp_extract(markup, REFRESH, 1)))
-    links = pages.select(page.alias("src"), target.alias("dst")).where("dst != ''")
-    dst = F.replace("dst", F.lit("&amp;"), F.lit("&"))
-    whole = F.when(dst.contains("://"), dst).when(dst.startswith("//"), F.concat(F.lit("http:"), dst)).when(
-        dst.startswith("/"), F.concat(F.lit("http://"), host_of(F.col("src")), dst))
-    return links.select("src", whole.alias("dst")).where("src IS NOT NULL AND dst IS NOT NULL")
+    links = pages.select(page.alias("src"), F.regexp_extract(markup, BASE, 1).alias("base"), target.alias("dst")).where(
+        "dst != '' AND src IS NOT NULL")
+    base, dst = (F.replace(c, F.lit("&amp;"), F.lit("&")) for c in ("base", "dst"))
+    return links.select("src", resolved("src", base, dst).alias("dst")).where(F.col("dst").contains("://"))
 
 
 def alias_verdicts(links: DataFrame, urls: DataFrame, rules: list[Rule]) -> DataFrame:
