@@ -94,8 +94,7 @@ def write_arrays(uri: str, arrays: dict[str, np.ndarray]) -> None:
             out.write(array.tobytes() + bytes(-array.nbytes % 64))
 
 
-@lru_cache(maxsize=4096)
-def map_arrays(uri: str) -> dict[str, np.ndarray]:
+def open_arrays(uri: str) -> dict[str, np.ndarray]:
     """The arrays of a file, mapped into memory.  A file in a remote store is copied to an
     unnamed local one first, which is gone when the process ends."""
     files, path = pafs.FileSystem.from_uri(uri)
@@ -112,3 +111,9 @@ def map_arrays(uri: str) -> dict[str, np.ndarray]:
         places = json.loads(head)
         return {name: np.memmap(source, dtype, "r", len(head) + at, tuple(shape)) if np.prod(shape) else np.zeros(shape, dtype)
                 for name, (dtype, shape, at) in places.items()}
+
+
+@lru_cache(maxsize=4096)
+def map_arrays(uri: str) -> dict[str, np.ndarray]:
+    """The arrays of a file that is read again and again: they stay mapped."""
+    return open_arrays(uri)

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobscope.llm import (decontaminate, license_scan, main_text, ngram_lm, packing, quality_rules, simhash,
+from jobscope.llm import (collocations, decontaminate, license_scan, main_text, ngram_lm, packing, quality_rules, simhash,
                           suffix_dedup, url_filter, warc)
 from jobscope.sources.inputs import read_input
 
@@ -85,3 +85,8 @@ def judge_urls(spark: SparkSession, folder: str) -> DataFrame:
 def find_benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Benchmark passages found in documents."""
     return decontaminate.leaked_passages(read_input(spark, folder, "documents"), read_input(spark, folder, "benchmark"))
+
+
+def mine_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 most strongly bound phrases of two or three words in every language."""
+    return collocations.collocations(read_input(spark, folder, "documents"))
