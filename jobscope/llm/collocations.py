@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobscope.llm.elias_fano import open_arrays, write_arrays
-from jobscope.llm.ngram_lm import Numbers, texts_of
+from jobscope.llm.ngram_lm import Numbers, by_byte, from_bytes, texts_of
 from jobscope.sources.store import materialize, new_stamp, shared_folder
 
 CHUNK_WORDS = 1 << 21
@@ -66,12 +66,13 @@ class Chunk:
         codes = np.concatenate(self.parts)
         hashes = np.frombuffer(b"".join([xxhash.xxh3_128_digest(w, seed) for w in words]), "<u8").reshape(-1, 2)
         uri = f"{folder}/{new_stamp()}"
-        write_arrays(uri, {"codes": codes, "hashes": hashes, "ends": np.cumsum([len(w) for w in words]),
+        wide = -(-len(words).bit_length() // 8)
+        write_arrays(uri, {"codes": np.ascontiguousarray(codes.astype("<i4").view(np.uint8).reshape(-1, 4)[:, :wide]), "hashes": hashes, "ends": np.cumsum([len(w) for w in words]),
                            "words": np.frombuffer(b"".join(words), np.uint8)})
         return {"lang": self.lang, "n": int(np.count_nonzero(codes)), "uri": uri}
 
 
-def write_chunks(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
+def write_chunks(batches: Iterator[pa.RecordBatch], folder: str, chunk_words: int) -> Iterator[pa.RecordBatch]:
     chunks: dict[str, Chunk] = {}
     held, number, task = 0, 0, TaskContext.get().partitionId() << 32
 
@@ -90,7 +91,7 @@ def write_chunks(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.
             for data in parts_of(text):
                 chunk = chunks.get(lang) or chunks.setdefault(lang, Chunk(lang))
                 held += chunk.add(data)
-                if held >= CHUNK_WORDS:
+                if held >= chunk_words:
                     yield written([max(chunks, key=lambda c: chunks[c].size)])
     if chunks:
         yield written(list(chunks))
@@ -100,31 +101,50 @@ class Places:
     """The places of a chunk and how often the phrase of each length that starts there occurs in
     all text; 0 if that is not frequent."""
 
-    def __init__(self, uri: str):
-        self.arrays = open_arrays(uri)
-        self.codes = self.arrays["codes"]
-        self.keys: list[np.ndarray] = []
+    def __init__(self, uri: str, buckets: int):
+        self.arrays, self.buckets = open_arrays(uri), buckets
+        codes = np.zeros((len(self.arrays["codes"]), 4), np.uint8)
+        codes[:, :self.arrays["codes"].shape[1]] = self.arrays["codes"]
+        self.codes = codes.view("<i4")[:, 0]
+        self.keys = np.empty((0, 2), np.uint64)
         self.counts: list[np.ndarray] = []
-
-    def join(self) -> tuple[np.ndarray, np.ndarray]:
-        """Where phrases one word longer than the last ones start, and both hashes of each."""
-        length, hashes = len(self.keys), self.arrays["hashes"]
-        if not length:
-            at = np.flatnonzero(self.codes)
-            return at, hashes[self.codes[at]]
-        last = self.counts[-1]
-        at = np.flatnonzero((last[:-1] > 0) & (last[1:] > 0))
-        return at, (self.keys[-1][at] * MIX) ^ (hashes[self.codes[at + length]] + np.uint64(length))
-
-    def keep(self, frequent: np.ndarray, counts: np.ndarray) -> None:
-        """Keep the places of phrases in ``frequent``, which is in ascending order."""
-        at, keys = self.join()
-        found = np.minimum(np.searchsorted(frequent, keys[:, 0]), max(len(frequent) - 1, 0))
-        hit = frequent[found] == keys[:, 0] if len(frequent) else np.zeros(len(at), bool)
-        held, total = np.zeros((len(self.codes), 2), np.uint64), np.zeros(len(self.codes), np.int64)
-        held[at[hit]], total[at[hit]] = keys[hit], counts[found[hit]]
-        self.keys.append(held)
-        self.counts.append(total)
+        self.own: list[np.ndarray] = []
+
+    def join(self) -> None:
+        """Join the last phrases with the words after them.  The distinct new phrases are put in
+        order of their bucket and key."""
+        length, hashes = len(self.counts), self.arrays["hashes"]
+        if length:
+            last = self.counts[-1]
+            self.at = np.flatnonzero((last[:-1] > 0) & (last[1:] > 0))
+            self.keys = (self.keys[self.at] * MIX) ^ (hashes[self.codes[self.at + length]] + np.uint64(length))
+        else:
+            self.at = np.flatnonzero(self.codes)
+            self.keys = hashes[self.codes[self.at]]
+        self.distinct, self.first, self.which, self.held = np.unique(
+            self.keys[:, 0], return_index=True, return_inverse=True, return_counts=True)
+        bucket = (self.keys[self.first, 1] % np.uint64(self.buckets)).astype(np.int64)
+        self.order = np.argsort(bucket, kind="stable")
+        self.bucket = bucket[self.order]
+
+    def part(self, bucket: int) -> np.ndarray:
+        """The phrases that lie in a bucket."""
+        return self.order[slice(*np.searchsorted(self.bucket, [bucket, bucket + 1]))]
+
+    def keep(self, answers: list[dict]) -> None:
+        """Keep the places of frequent phrases.  ``answers`` tell which ones of each bucket are, how
+        often they occur, and whether this chunk was the first to send them."""
+        total, own = np.zeros(len(self.distinct), np.int64), []
+        for answer in answers:
+            part = self.part(answer["bucket"])
+            frequent = part[np.unpackbits(np.frombuffer(answer["frequent"], np.uint8), count=len(part)).view(bool)]
+            total[frequent] = from_bytes(answer["counts"])
+            own.append(frequent[np.unpackbits(np.frombuffer(answer["first"], np.uint8), count=len(frequent)).view(bool)])
+        counts, keys = np.zeros(len(self.codes), np.int64), np.zeros((len(self.codes), 2), np.uint64)
+        counts[self.at], keys[self.at] = total[self.which], self.keys
+        self.own.append(self.at[self.first[np.concatenate(own)]] if own else np.empty(0, np.int64))
+        self.counts.append(counts)
+        self.keys = keys
 
     def words(self, at: int, length: int) -> str:
         ends, text = self.arrays["ends"], self.arrays["words"]
@@ -132,62 +152,53 @@ class Places:
 
 
 GROUPS = "bucket long, chunk long, keys binary, counts binary"
-FOUND = "chunk long, length int, keys binary, counts binary, first binary"
+FOUND = "chunk long, length int, bucket long, frequent binary, counts binary, first binary"
 
 
-def chunks_with_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, Places, dict]]:
-    """Each chunk with the frequent phrases found in it so far; rows come ordered by chunk and length.
-    Also gives the keys that this chunk was the first to send, by length."""
+def chunks_with_counts(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[tuple[dict, Places]]:
+    """Each chunk with the counts of its frequent phrases so far; rows come ordered by chunk and length."""
     rows = (row for batch in batches for row in batch.to_pylist())
     for _, group in groupby(rows, key=lambda row: row["chunk"]):
-        chunk, *found = group
-        places, own = Places(chunk["uri"]), {}
-        for length, answers in groupby(found, key=lambda row: row["length"]):
-            answers = list(answers)
-            keys, counts, first = (np.frombuffer(b"".join(a[c] for a in answers), t)
-                                   for c, t in (("keys", "<u8"), ("counts", "<i8"), ("first", "?")))
-            order = np.argsort(keys)
-            places.keep(keys[order], counts[order])
-            own[length] = keys[first]
-        yield chunk, places, own
+        chunk = next(group)
+        places = Places(chunk["uri"], buckets)
+        answers = {length: list(found) for length, found in groupby(group, key=lambda row: row["length"])}
+        for length in range(1, max(answers, default=0) + 1):
+            places.join()
+            places.keep(answers.get(length, []))
+        yield chunk, places
 
 
 def send_groups(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
     """The distinct phrases of the next length in every chunk, with their counts."""
-    for chunk, places, _ in chunks_with_counts(batches):
-        _, keys = places.join()
-        distinct, first, counts = np.unique(keys[:, 0], return_index=True, return_counts=True)
-        bucket = (keys[first, 1] % np.uint64(buckets)).astype(np.int64)
-        order = np.argsort(bucket, kind="stable")
-        cuts = np.flatnonzero(np.diff(bucket[order])) + 1
-        for part in np.split(order, cuts) if len(order) else []:
-            yield pa.RecordBatch.from_pylist([{
-                "bucket": int(bucket[part[0]]), "chunk": chunk["chunk"], "keys": distinct[part].tobytes(),
-                "counts": counts[part].astype("<i4").tobytes()}])
+    for chunk, places in chunks_with_counts(batches, buckets):
+        places.join()
+        for bucket in np.unique(places.bucket).tolist():
+            part = places.part(bucket)
+            yield pa.RecordBatch.from_pylist([{"bucket": bucket, "chunk": chunk["chunk"], "keys": by_byte(places.distinct[part]),
+                                               "counts": by_byte(places.held[part])}])
 
 
 def count_groups(batches: Iterator[pa.RecordBatch], length: int, least: int) -> Iterator[pa.RecordBatch]:
-    """Add up the counts of each bucket's phrases and send the frequent ones back to their chunks."""
+    """Add up the counts of each bucket's phrases and tell their chunks which ones are frequent."""
     rows = (row for batch in batches for row in batch.to_pylist())
-    for _, group in groupby(rows, key=lambda row: row["bucket"]):
-        group = list(group)
-        keys = np.frombuffer(b"".join(row["keys"] for row in group), "<u8")
-        counts = np.frombuffer(b"".join(row["counts"] for row in group), "<i4")
-        _, first, which = np.unique(keys, return_index=True, return_inverse=True)
-        total = np.bincount(which, counts).astype("<i8")
-        leading = np.zeros(len(keys), bool)
+    for bucket, group in groupby(rows, key=lambda row: row["bucket"]):
+        chunks, keys, counts = zip(*[(row["chunk"], from_bytes(row["keys"]), from_bytes(row["counts"])) for row in group])
+        _, first, which = np.unique(np.concatenate(keys), return_index=True, return_inverse=True)
+        total = np.bincount(which, np.concatenate(counts)).astype(np.int64)
+        leading = np.zeros(len(which), bool)
         leading[first] = True
         start, done = 0, []
-        for row in group:
-            end = start + len(row["keys"]) // 8
-            kept = start + np.flatnonzero(total[which[start:end]] >= least)
-            if len(kept):
-                done.append({"chunk": row["chunk"], "length": length, "keys": keys[kept].tobytes(),
-                             "counts": total[which[kept]].tobytes(), "first": leading[kept].tobytes()})
-            start = end
+        for chunk, sent in zip(chunks, keys):
+            held, leads = total[which[start:start + len(sent)]], leading[start:start + len(sent)]
+            frequent = held >= least
+            if frequent.any():
+                done.append({"chunk": chunk, "length": length, "bucket": bucket, "frequent": np.packbits(frequent).tobytes(),
+                             "counts": by_byte(held[frequent]), "first": np.packbits(leads[frequent]).tobytes()})
+            start += len(sent)
         if done:
             yield pa.RecordBatch.from_pylist(done, pa.schema([
-                ("chunk", pa.int64()), ("length", pa.int32()), ("keys", pa.binary()), ("counts", pa.binary()), ("first", pa.binary())]))
+                ("chunk", pa.int64()), ("length", pa.int32()), ("bucket", pa.int64()),
+                ("frequent", pa.binary()), ("counts", pa.binary()), ("first", pa.binary())]))
 
 
 def weakest_cut(a: int, parts: list[tuple[int, int]]) -> tuple[int, int, int]:
@@ -195,15 +206,12 @@ def weakest_cut(a: int, parts: list[tuple[int, int]]) -> tuple[int, int, int]:
     return min(((1_000_000 * a * a // (left * right), left, right) for left, right in parts), key=lambda cut: cut[0])
 
 
-def phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def phrases(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
     """All frequent phrases of two words or more, each from the chunk that sent it first."""
-    for chunk, places, own in chunks_with_counts(batches):
+    for chunk, places in chunks_with_counts(batches, buckets):
         done = []
-        for length in range(2, len(places.keys) + 1):
-            held = places.keys[length - 1][:, 0]
-            wanted = np.flatnonzero(places.counts[length - 1])
-            wanted = wanted[np.isin(held[wanted], own[length])]
-            for at in wanted[np.unique(held[wanted], return_index=True)[1]].tolist():
+        for length in range(2, len(places.counts) + 1):
+            for at in places.own[length - 1].tolist():
                 a = int(places.counts[length - 1][at])
                 cuts = [(int(places.counts[k - 1][at]), int(places.counts[length - k - 1][at + k])) for k in range(1, length)]
                 score, left, right = weakest_cut(a, cuts)
@@ -223,7 +231,7 @@ def collocations(docs: DataFrame, max_words: int = 3, least: int = 10, inside_pe
     folder = f"{shared_folder(spark)}/jobscope-occurrences/{new_stamp()}"
     folder = folder if "://" in folder or folder.startswith("file:") else f"file://{folder}"
     rows = docs.select(F.coalesce(F.col(f"`{lang}`"), F.lit("und")).alias("lang"), F.col(f"`{text}`").alias("text"))
-    chunks = materialize(rows.mapInArrow(lambda b: write_chunks(b, folder), "chunk long, lang string, n long, uri string"), "occurrences")
+    chunks = materialize(rows.mapInArrow(lambda b: write_chunks(b, folder, CHUNK_WORDS), "chunk long, lang string, n long, uri string"), "occurrences")
     buckets = (chunks.agg(F.sum("n")).first()[0] or 0) // CHUNK_WORDS + 1
     held = chunks.select("*", F.lit(0).alias("length"))
 
@@ -236,7 +244,7 @@ def collocations(docs: DataFrame, max_words: int = 3, least: int = 10, inside_pe
             lambda b, length=length: count_groups(b, length, least), FOUND)
         held = held.unionByName(materialize(found, f"frequent-{length}"), allowMissingColumns=True)
     found = materialize(by_chunk().mapInArrow(
-        phrases, "lang string, phrase string, length long, a long, l long, r long, score long"), "phrases")
+        lambda b: phrases(b, buckets), "lang string, phrase string, length long, a long, l long, r long, score long"), "phrases")
 
     # Every shorter phrase inside a longer one, with the longer one's count.
     words, length = F.split("phrase", " "), F.col("length").cast("int")

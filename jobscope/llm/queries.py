@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from jobscope.llm import (collocations, decontaminate, license_scan, main_text, ngram_lm, packing, quality_rules, simhash,
                           suffix_dedup, url_filter, warc)
 from jobscope.sources.inputs import read_input
+from jobscope.sources.store import materialize
 
 URL_RULES = [
     url_filter.Rule("allow", "com"),
@@ -59,8 +60,10 @@ def score_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Language-model scores of all documents, learned from nine tenths of them."""
     docs = read_input(spark, folder, "documents").select("doc_id", "text")
     held_out = ngram_lm.fold(F.col("doc_id")) == 0
-    model = ngram_lm.train(docs.where(~held_out))
-    return ngram_lm.score(docs, model).select(
+    words, ranges = ngram_lm.learn_words(docs.where(~held_out))
+    numbered = materialize(ngram_lm.number_words(docs, words), "numbered-texts")
+    model = ngram_lm.learn_pairs(numbered.where(~held_out), words, ranges)
+    return ngram_lm.score_numbered(numbered, model).select(
         "doc_id", held_out.alias("held_out"), "lm.n_tokens", "lm.n_known", F.lit(model.tokens).cast("long").alias("train_tokens"),
         "lm.base_score", "lm.score")
 
