@@ -32,7 +32,8 @@ from jobscope.llm.elias_fano import open_arrays, write_arrays
 from jobscope.llm.ngram_lm import Numbers, by_byte, from_bytes, texts_of
 from jobscope.sources.store import materialize, new_stamp, shared_folder
 
-CHUNK_WORDS = 1 << 21
+CHUNK_WORDS = 1 << 22
+BUCKET_WORDS = 1 << 21
 TEXT_BYTES = 1 << 22
 #: Pieces end at punctuation and line breaks, words at spaces and tabs.
 PIECE_ENDS = bytes.maketrans(b",;:!?\n\x0b\x0c\r", b"." * 9)
@@ -66,8 +67,8 @@ class Chunk:
         codes = np.concatenate(self.parts)
         hashes = np.frombuffer(b"".join([xxhash.xxh3_128_digest(w, seed) for w in words]), "<u8").reshape(-1, 2)
         uri = f"{folder}/{new_stamp()}"
-        wide = -(-len(words).bit_length() // 8)
-        write_arrays(uri, {"codes": np.ascontiguousarray(codes.astype("<i4").view(np.uint8).reshape(-1, 4)[:, :wide]), "hashes": hashes, "ends": np.cumsum([len(w) for w in words]),
+        packed = pa.compress(by_byte(codes, "<i4"), "zstd", asbytes=True)
+        write_arrays(uri, {"codes": np.frombuffer(packed, np.uint8), "size": np.array([len(codes)]), "hashes": hashes, "ends": np.cumsum([len(w) for w in words]),
                            "words": np.frombuffer(b"".join(words), np.uint8)})
         return {"lang": self.lang, "n": int(np.count_nonzero(codes)), "uri": uri}
 
@@ -103,10 +104,8 @@ class Places:
 
     def __init__(self, uri: str, buckets: int):
         self.arrays, self.buckets = open_arrays(uri), buckets
-        codes = np.zeros((len(self.arrays["codes"]), 4), np.uint8)
-        codes[:, :self.arrays["codes"].shape[1]] = self.arrays["codes"]
-        self.codes = codes.view("<i4")[:, 0]
-        self.keys = np.empty((0, 2), np.uint64)
+        size = 4 * int(self.arrays["size"][0])
+        self.codes = from_bytes(pa.decompress(self.arrays["codes"].tobytes(), size, "zstd", asbytes=True), "<i4")
         self.counts: list[np.ndarray] = []
         self.own: list[np.ndarray] = []
 
@@ -116,8 +115,9 @@ class Places:
         length, hashes = len(self.counts), self.arrays["hashes"]
         if length:
             last = self.counts[-1]
-            self.at = np.flatnonzero((last[:-1] > 0) & (last[1:] > 0))
-            self.keys = (self.keys[self.at] * MIX) ^ (hashes[self.codes[self.at + length]] + np.uint64(length))
+            at = np.flatnonzero((last[:-1] > 0) & (last[1:] > 0))
+            self.keys, self.at = self.keys[np.searchsorted(self.at, at)], at
+            self.keys = (self.keys * MIX) ^ (hashes[self.codes[self.at + length]] + np.uint64(length))
         else:
             self.at = np.flatnonzero(self.codes)
             self.keys = hashes[self.codes[self.at]]
@@ -140,11 +140,10 @@ class Places:
             frequent = part[np.unpackbits(np.frombuffer(answer["frequent"], np.uint8), count=len(part)).view(bool)]
             total[frequent] = from_bytes(answer["counts"])
             own.append(frequent[np.unpackbits(np.frombuffer(answer["first"], np.uint8), count=len(frequent)).view(bool)])
-        counts, keys = np.zeros(len(self.codes), np.int64), np.zeros((len(self.codes), 2), np.uint64)
-        counts[self.at], keys[self.at] = total[self.which], self.keys
+        counts = np.zeros(len(self.codes), np.int64)
+        counts[self.at] = total[self.which]
         self.own.append(self.at[self.first[np.concatenate(own)]] if own else np.empty(0, np.int64))
         self.counts.append(counts)
-        self.keys = keys
 
     def words(self, at: int, length: int) -> str:
         ends, text = self.arrays["ends"], self.arrays["words"]
@@ -232,7 +231,7 @@ def collocations(docs: DataFrame, max_words: int = 3, least: int = 10, inside_pe
     folder = folder if "://" in folder or folder.startswith("file:") else f"file://{folder}"
     rows = docs.select(F.coalesce(F.col(f"`{lang}`"), F.lit("und")).alias("lang"), F.col(f"`{text}`").alias("text"))
     chunks = materialize(rows.mapInArrow(lambda b: write_chunks(b, folder, CHUNK_WORDS), "chunk long, lang string, n long, uri string"), "occurrences")
-    buckets = (chunks.agg(F.sum("n")).first()[0] or 0) // CHUNK_WORDS + 1
+    buckets = (chunks.agg(F.sum("n")).first()[0] or 0) // BUCKET_WORDS + 1
     held = chunks.select("*", F.lit(0).alias("length"))
 
     def by_chunk() -> DataFrame:

@@ -76,7 +76,7 @@ def plain_collocations(rows, least, top):
 @pytest.mark.parametrize("chunk_words", [50, 1 << 21])
 def test_collocations_match_plain_counts(spark, monkeypatch, chunk_words):
     monkeypatch.setattr(collocations, "CHUNK_WORDS", chunk_words)
-    monkeypatch.setattr(collocations, "TEXT_BYTES", chunk_words * 4)
+    monkeypatch.setattr(collocations, "BUCKET_WORDS", chunk_words)
     pick = random.Random(3)
     texts = ["".join(pick.choice(["New york", "city", "the", "a", "Été", "x"]) + pick.choice(["  ", "\t", " ", ", ", "\n", " "])
                      for _ in range(pick.randint(0, 90))) for _ in range(60)]
