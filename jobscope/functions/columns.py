@@ -118,12 +118,22 @@ def json_member_present(doc: str | Column, member: str) -> Column:
 
 
 def json_text(doc: str | Column, member: str) -> Column:
-    """A top-level member as text: string content, shortest number text, or JSON text
-    of an object or array.  JSON null and a missing member give NULL."""
-    text = F.variant_get(as_col(doc), f"$.{member}", "string")
-    # Numbers with an exponent are doubles, whose text would end in ".0".
-    number = F.schema_of_variant(F.variant_get(as_col(doc), f"$.{member}", "variant")) == "DOUBLE"
-    return F.when(text.endswith(".0") & number, F.substring_index(text, ".", 1)).otherwise(text)
+    """A top-level member as text; JSON null and a missing member give NULL."""
+    return variant_text(F.variant_get(as_col(doc), f"$.{member}", "variant"))
+
+
+def variant_text(value: str | Column) -> Column:
+    """A variant as text: string content, shortest decimal number text, or JSON text of an
+    object or array.  JSON null gives NULL.
+
+    Numbers written with an exponent are doubles; those between 1e-38 and 1e38 are spelled
+    out, others keep the exponent."""
+    text = F.variant_get(as_col(value), "$", "string")
+    size = F.abs(text.try_cast("double"))
+    digits = (F.when(size == 0, F.lit("0")).when(size >= 1e20, text.try_cast("decimal(38,0)").cast("string"))
+              .when(size >= 1, text.try_cast("decimal(38,18)").cast("string")).otherwise(text.try_cast("decimal(38,38)").cast("string")))
+    plain = F.when(digits.contains("."), F.regexp_replace(digits, r"\.?0+$", "")).otherwise(digits)
+    return F.when(F.schema_of_variant(as_col(value)) == "DOUBLE", F.coalesce(plain, text)).otherwise(text)
 
 
 def json_document(record: str | Column) -> Column:

@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from jobscope import datasets as ds
 from jobscope.operators import joins
 from jobscope.operators.clean import clean_dataset, clean_json_members
-from jobscope.plans import (company_reports, industry_reports, pay_reports, posting_reports,
-                            predictions, quality_reports, reports, skill_reports)
-from jobscope.sources.inputs import read_input, typed
+from jobscope.plans import (company_reports, industry_reports, market_reports, pay_reports, posting_reports,
+                            predictions, quality_reports, reports, skill_reports, table_checks)
+from jobscope.sources.inputs import input_version, read_input, typed
 from jobscope.plans import refresh
 from jobscope.sources.readers import load_json_dataset, raw_documents, read_json_arrays
 from jobscope.sources.store import TableStore
@@ -96,15 +96,28 @@ def postings_with_company(spark: SparkSession, folder: str) -> DataFrame:
 # The five reports and their drill-downs -------------------------------------
 
 def published_report(spark: SparkSession, folder: str, name: str, *datasets: str) -> DataFrame:
-    """Write the typed tables a report reads, publish the report's view over them and
-    return the view's rows.  The view follows every later rebuild of the tables."""
-    store = TableStore.for_session(spark)
-    for dataset in datasets:
-        store.replace_table("typed", dataset, typed(spark, folder, dataset))
+    """The rows of a report view over the typed tables of a folder.  Tables that were written
+    from the same input files before are read as they are."""
+    store = typed_store(spark, folder, *datasets)
     store.publish_view(name, reports.view_sql(name, store.namespace("typed")))
     return store.table("report", name)
 
 
+def typed_store(spark: SparkSession, folder: str, *datasets: str) -> TableStore:
+    """A store whose typed tables ``datasets`` hold the input tables of a folder."""
+    store = TableStore.for_session(spark)
+    for dataset in datasets:
+        store.keep_table("typed", dataset, typed(spark, folder, dataset), input_version(spark, folder, dataset))
+    return store
+
+
+def dashboard_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Every bar of the five dashboard charts, read from the published report views."""
+    store = typed_store(spark, folder, "job_postings", "companies", "company_industries")
+    refresh.publish_report_views(store)
+    return reports.dashboard_bars({name: store.table("report", name) for name in reports.REPORT_VIEWS})
+
+
 def top_titles_by_industry(spark: SparkSession, folder: str) -> DataFrame:
     """The ten most-posted titles per company industry, ranked."""
     return published_report(spark, folder, "top_titles_by_industry", "job_postings", "company_industries")
@@ -465,3 +478,33 @@ def skill_premium_by_industry(spark: SparkSession, folder: str) -> DataFrame:
     """Yearly pay of postings with a skill against those without, per industry."""
     return pay_reports.skill_premium_by_industry(*_postings_and_industries(spark, folder),
                                                  typed(spark, folder, "job_skills"))
+
+
+# The market over time and place, and rows that cannot be true -----------------------
+
+def open_postings_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Open postings per calendar day and company industry."""
+    return market_reports.open_postings_by_day(*_postings_and_industries(spark, folder))
+
+
+def salary_by_state_and_title(spark: SparkSession, folder: str) -> DataFrame:
+    """Yearly pay quartiles per US state and normal title."""
+    return market_reports.salary_by_state_and_title(typed(spark, folder, "job_postings"))
+
+
+def employer_response_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Applications per view for each company."""
+    return market_reports.employer_response_rate(typed(spark, folder, "job_postings"))
+
+
+def industry_id_names(spark: SparkSession, folder: str) -> DataFrame:
+    """Names for the bare industry ids of postings."""
+    return market_reports.industry_id_names(*_postings_and_industries(spark, folder), typed(spark, folder, "job_industries"))
+
+
+def quarantine_implausible_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Write accepted and quarantined rows apart; the quarantined ones with their failed checks."""
+    store = TableStore.for_session(spark)
+    postings, counts = (table_checks.set_aside_implausible(store, name, typed(spark, folder, name))[1].select(
+        F.lit(name).alias("dataset"), F.col(ds.BY_NAME[name].key).alias("id"), "failed") for name in table_checks.IMPLAUSIBLE)
+    return postings.unionByName(counts)

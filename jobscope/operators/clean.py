@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobscope import datasets as ds
-from jobscope.functions.columns import convert, json_member_present, json_text, null_tokens
+from jobscope.functions.columns import convert, json_member_present, json_text, null_tokens, variant_text
 
 
 def clean_csv_dataset(raw: DataFrame, spec: ds.Dataset) -> DataFrame:
@@ -41,7 +41,7 @@ def clean_json_members(rows: DataFrame, spec: ds.Dataset) -> DataFrame:
     gives them."""
     present = F.col(spec.key).isNotNull()
     return rows.where(present).select(
-        *[convert(kind, F.variant_get(F.col(name), "$", "string"), name).alias(name)
+        *[convert(kind, variant_text(name), name).alias(name)
           for name, kind in spec.fields]
     )
 

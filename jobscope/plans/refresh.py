@@ -22,8 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from jobscope import datasets as ds
 from jobscope.operators.clean import clean_dataset
 from jobscope.plans.reports import REPORT_VIEWS, view_sql
-from jobscope.sources.readers import (LoadResult, raw_table_ddl, read_json_files, read_json_lines,
-                                      stage_csv, stage_json_records)
+from jobscope.sources.readers import (LoadResult, raw_table_ddl, read_json_lines, stage_csv,
+                                      stage_json_arrays, stage_json_records)
 from jobscope.sources.store import TableStore, new_stamp, path_exists
 
 CSV = "csv"                  # CSV files with one header line; quoted fields may span lines
@@ -42,7 +42,7 @@ class Source:
 def sources_under(base_uri: str, spark: SparkSession | None = None) -> dict[str, Source]:
     """The default layout: CSV datasets in ``<base>/<name>/``, JSON datasets as JSON
     Lines in ``<base>/<name>/``.  With a session, a single file ``<base>/<name>.csv`` or
-    ``<base>/<name>.json`` (one outer array) is taken where there is one."""
+    ``<base>/<name>.json`` (one outer array), or a folder of that name, is taken where there is one."""
     base = base_uri.rstrip("/")
 
     def source(spec: ds.Dataset) -> Source:
@@ -63,9 +63,9 @@ def stage_dataset(store: TableStore, spec: ds.Dataset, source: Source, stamp: st
     if source.layout in (JSON_LINES, JSON_ARRAY):
         if spec.source != "json":
             raise ValueError(f"{spec.name} is a CSV dataset")
-        arrays = source.layout == JSON_ARRAY
-        read = read_json_files if arrays else read_json_lines
-        return stage_json_records(store, spec, read(store.spark, source.path), stamp=stamp, arrays=arrays)
+        if source.layout == JSON_ARRAY:
+            return stage_json_arrays(store, spec, source.path, stamp)
+        return stage_json_records(store, spec, read_json_lines(store.spark, source.path), stamp)
     raise ValueError(f"unknown layout {source.layout!r}")
 
 
@@ -112,6 +112,16 @@ def refresh_all(spark: SparkSession, sources: dict[str, Source],
     return spark.createDataFrame(rows, "dataset string, loaded bigint, rejected bigint")
 
 
+def refresh_from_files(spark: SparkSession, base_uri: str, store: TableStore | None = None) -> DataFrame:
+    """Refresh everything from one location that holds a file (or a folder of files) for each
+    dataset, named ``<dataset>.csv`` or ``<dataset>.json``; return (dataset, loaded, rejected,
+    typed_rows)."""
+    store = store or TableStore.for_session(spark)
+    counts = refresh_all(spark, sources_under(base_uri, spark), store)
+    typed = [(spec.name, store.table("typed", spec.name).count()) for spec in ds.ALL]
+    return counts.join(spark.createDataFrame(typed, "dataset string, typed_rows bigint"), "dataset")
+
+
 def catalog_counts(store: TableStore) -> DataFrame:
     """(layer, name, rows) for the 8 raw tables, 8 typed tables and 5 report views."""
     rows = []

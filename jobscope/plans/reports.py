@@ -19,6 +19,8 @@ currencies: the reports describe the data as scraped.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -198,9 +200,35 @@ def salaries_for_industry(salaries_report: DataFrame, industry: str | None) -> D
     )
 
 
-def report_series(report: DataFrame, label: str, value: str) -> DataFrame:
-    """The (label, value) pairs behind a bar chart of a report."""
-    return report.select(label, value)
+def report_series(report: DataFrame, label: str, value: str, *keys: str) -> DataFrame:
+    """The (label, value) pairs behind a bar chart of a report, after any ``keys``."""
+    return report.select(*keys, label, value)
+
+
+#: The label, the value and the order of the bars in each chart; ``by`` makes one chart per value.
+CHARTS = {
+    "top_titles_by_industry": {"by": "industry", "label": "title", "value": "nb_offres", "order": "nb_offres DESC, rang"},
+    "top_salaries_by_industry": {"by": "industry", "label": "title", "value": "salaire_moyen", "order": "salaire_moyen DESC, rang"},
+    "postings_by_company_size": {"label": "company_size", "value": "nb_offres", "order": "company_size ASC NULLS LAST"},
+    "postings_by_industry": {"label": "industry", "value": "nb_offres", "order": "nb_offres DESC, industry ASC NULLS LAST"},
+    "postings_by_work_type": {"label": "formatted_work_type", "value": "nb_offres", "order": "nb_offres DESC, formatted_work_type"},
+}
+
+
+def dashboard_bars(views: dict[str, DataFrame]) -> DataFrame:
+    """One row per bar of every chart: (chart, selection, position, label, value).
+
+    The ranking charts have one selection per industry; rows without an industry give no bars
+    there.  Positions count from 1 in the order in which a chart shows its bars."""
+    def bars(chart: str, by: str | None = None, *, label: str, value: str, order: str) -> DataFrame:
+        rows = views[chart].where(f"{by} IS NOT NULL") if by else views[chart]
+        return report_series(rows.select(
+            F.lit(chart).alias("chart"), (F.col(by) if by else F.lit(None).cast("string")).alias("selection"),
+            F.expr(f"row_number() OVER (PARTITION BY {by or 1} ORDER BY {order})").cast("long").alias("position"),
+            F.col(label).cast("string").alias("label"), F.col(value).cast("double").alias("value")),
+            "label", "value", "chart", "selection", "position")
+
+    return reduce(DataFrame.unionByName, [bars(chart, **parts) for chart, parts in CHARTS.items()])
 
 
 # Reference SQL (DuckDB) over views named like the input tables ------------------
@@ -267,3 +295,18 @@ SALARIES_FOR_INDUSTRY_DUCKDB = f"""
 WITH s AS ({TOP_SALARIES_BY_INDUSTRY_DUCKDB})
 SELECT title, salaire_moyen FROM s WHERE industry = 'Staffing and Recruiting'
 ORDER BY salaire_moyen DESC, rang"""
+
+
+_POSITION = "ROW_NUMBER() OVER (PARTITION BY industry ORDER BY {} DESC, rang)"
+DASHBOARD_DATA_DUCKDB = f"""
+WITH t AS ({TOP_TITLES_BY_INDUSTRY_DUCKDB}), s AS ({TOP_SALARIES_BY_INDUSTRY_DUCKDB}),
+  c AS ({POSTINGS_BY_COMPANY_SIZE_DUCKDB}), i AS ({POSTINGS_BY_INDUSTRY_DUCKDB}), w AS ({POSTINGS_BY_WORK_TYPE_DUCKDB})
+SELECT 'top_titles_by_industry' AS chart, industry AS selection, {_POSITION.format('nb_offres')} AS position,
+       title AS label, CAST(nb_offres AS DOUBLE) AS value FROM t WHERE industry IS NOT NULL
+UNION ALL SELECT 'top_salaries_by_industry', industry, {_POSITION.format('salaire_moyen')}, title, salaire_moyen
+FROM s WHERE industry IS NOT NULL
+UNION ALL SELECT 'postings_by_company_size', NULL, ROW_NUMBER() OVER (ORDER BY company_size NULLS LAST),
+       CAST(company_size AS VARCHAR), nb_offres FROM c
+UNION ALL SELECT 'postings_by_industry', NULL, ROW_NUMBER() OVER (ORDER BY nb_offres DESC, industry NULLS LAST), industry, nb_offres FROM i
+UNION ALL SELECT 'postings_by_work_type', NULL, ROW_NUMBER() OVER (ORDER BY nb_offres DESC, formatted_work_type),
+       formatted_work_type, nb_offres FROM w"""

@@ -9,6 +9,7 @@ table written first.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from jobscope import datasets as ds
 from jobscope.operators.clean import clean_csv_dataset, clean_json_dataset
@@ -20,6 +21,13 @@ def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def input_version(spark: SparkSession, folder: str, name: str) -> str:
+    """A checksum of the names, sizes and times of an input table's files."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(f"{folder.rstrip('/')}/{name}.parquet")
+    one = F.xxhash64("path", "length", F.col("modificationTime").cast("double"))
+    return str(files.agg(F.concat_ws("-", F.count("*"), F.sum(one.cast("decimal(38,0)")))).first()[0])
+
+
 def typed(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The typed rows of dataset ``name``, cleaned on the fly from its input table.
 

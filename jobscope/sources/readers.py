@@ -67,13 +67,6 @@ def read_json_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
         F.col("value").alias("record"))
 
 
-def read_json_files(spark: SparkSession, path: str | list[str]) -> DataFrame:
-    """One record per file (``record`` column), not yet parsed: an outer array of documents
-    or a single one.  Spark's limits on the size of one value hold for a file."""
-    return spark.read.option("recursiveFileLookup", True).text(path, wholetext=True).select(
-        F.col("value").alias("record"))
-
-
 def accept_repeated_members(spark: SparkSession) -> None:
     """Let Spark's JSON parser take objects that name a member twice; the last value counts."""
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
@@ -88,12 +81,6 @@ def parse_json_records(records: DataFrame, record_column: str = "record") -> Dat
                           F.col(record_column).alias("record"))
 
 
-def array_elements(parsed: DataFrame) -> DataFrame:
-    """One row per element of documents that are arrays; other rows stay as they are."""
-    elements = F.try_variant_get("raw_data", "$", "array<variant>")
-    return parsed.select(F.explode(F.coalesce(elements, F.array("raw_data"))).alias("raw_data"), "record")
-
-
 def read_json_arrays(spark: SparkSession, path: str | list[str], members: list[str]) -> DataFrame:
     """Read files that each hold one outer JSON array of documents (or one bare
     document, or ``[]``), giving one row per element.
@@ -156,14 +143,10 @@ def stage_csv(store: TableStore, spec: ds.Dataset, path: str | list[str],
 
 
 def stage_json_records(store: TableStore, spec: ds.Dataset, records: DataFrame,
-                       stamp: str | None = None, arrays: bool = False) -> LoadResult:
+                       stamp: str | None = None) -> LoadResult:
     """Parse JSON records (one per row of ``records.record``) into a new raw version;
-    records that are not valid JSON go to the rejected folder.  With ``arrays`` a record
-    may be an array of documents, each of which becomes a row."""
-    parsed = parse_json_records(records)
-    if arrays:
-        parsed = array_elements(parsed)
-    staged = parsed.select(
+    records that are not valid JSON go to the rejected folder."""
+    staged = parse_json_records(records).select(
         "raw_data",
         F.when(F.col("raw_data").isNull(), F.col("record")).alias(MALFORMED),
         _status(F.col("raw_data").isNull()).alias(STATUS),
@@ -172,6 +155,25 @@ def stage_json_records(store: TableStore, spec: ds.Dataset, records: DataFrame,
     return LoadResult(spec.name, loaded, rejected, loaded_path)
 
 
+def stage_json_arrays(store: TableStore, spec: ds.Dataset, path: str | list[str], stamp: str | None = None) -> LoadResult:
+    """Load files that each hold one outer array of documents into a new raw version, element
+    by element, so a file may be of any size.  A first pass over the files finds the names of
+    all members.  A file that is not valid JSON as a whole loads nothing and is one rejected record."""
+    spark = store.spark.newSession()  # members may differ in case alone
+    spark.conf.set("spark.sql.caseSensitive", "true")
+    accept_repeated_members(spark)
+    found = spark.read.options(multiLine=True, recursiveFileLookup=True, primitivesAsString=True,
+                               columnNameOfCorruptRecord=MALFORMED).json(path).columns
+    members = [name for name in dict.fromkeys([*spec.columns, *found]) if name != MALFORMED]
+    rows = read_json_arrays(spark, path, members)
+    quoted = [F.col("`{}`".format(name.replace("`", "``"))) for name in members]
+    document = F.try_parse_json(F.to_json(F.struct(*quoted)))
+    good = F.col(MALFORMED).isNull()
+    staged = rows.select(F.when(good, document).alias("raw_data"), MALFORMED, _status(~good).alias(STATUS))
+    loaded_path, loaded, rejected = _stage(store, spec.name, staged, stamp)
+    return LoadResult(spec.name, loaded, rejected, loaded_path)
+
+
 def raw_table_ddl(spec: ds.Dataset) -> str:
     """Columns of a raw table: all text for CSV-born datasets, one variant for JSON."""
     if spec.source == "csv":

@@ -110,6 +110,26 @@ class TableStore:
         self.point_table(layer, name, path, df.schema.toDDL())
         return self.table(layer, name)
 
+    def location(self, layer: str, name: str) -> str:
+        """Where the files of a table are."""
+        rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(layer, name)}").where("col_name = 'Location'")
+        return rows.first()["data_type"]
+
+    def keep_table(self, layer: str, name: str, df: DataFrame, source: str) -> DataFrame:
+        """The table as it stands if it was made from ``source``, else replaced with ``df``.
+
+        ``source`` tells apart versions of the input.  The table remembers it together with its
+        own place, so a table that anything else has replaced since is written again."""
+        table = self.qualified(layer, name)
+        if self.exists(layer, name):
+            known = {r.key: r.value for r in self.spark.sql(f"SHOW TBLPROPERTIES {table}").collect()}
+            place = self.location(layer, name)
+            if known.get("jobscope.source") == f"{source} {place}" and path_exists(self.spark, place):
+                return self.table(layer, name)
+        self.replace_table(layer, name, df)
+        self.spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('jobscope.source' = '{source} {self.location(layer, name)}')")
+        return self.table(layer, name)
+
     def table(self, layer: str, name: str) -> DataFrame:
         return self.spark.table(self.qualified(layer, name))
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from jobscope import datasets as ds
 from jobscope.operators.clean import clean_json_members
 from jobscope.functions.columns import json_text
-from jobscope.sources.readers import (load_csv_dataset, parse_json_records, read_json_arrays, read_json_files,
+from jobscope.sources.readers import (load_csv_dataset, parse_json_records, read_json_arrays, stage_json_arrays,
                                       stage_json_records)
 from jobscope.sources.store import TableStore
 
@@ -85,7 +85,32 @@ def test_files_with_an_outer_array(spark):
     write(folder, "b.json", '{"company_id": 3}')
     write(folder, "c.json", "[]")
     write(folder, "d.json", '[{"company_id": 4}, {"comp')
-    result = stage_json_records(store_for(spark), ds.COMPANY_INDUSTRIES, read_json_files(spark, folder), arrays=True)
+    result = stage_json_arrays(store_for(spark), ds.COMPANY_INDUSTRIES, folder)
     assert (result.loaded, result.rejected) == (4, 1)
     rows = spark.read.schema("raw_data variant").parquet(result.path).selectExpr("to_json(raw_data)").collect()
     assert sorted(r[0] for r in rows) == ['{"company_id":1,"extra":[2]}', '{"company_id":3}', '{"company_id":null}', '{"industry":"x"}']
+
+
+def test_members_that_differ_in_case(spark):
+    folder = tempfile.mkdtemp(prefix="jobscope-case-")
+    write(folder, "a.json", '[{"company_id": 1}, {"COMPANY_ID": 2}]')
+    result = stage_json_arrays(store_for(spark), ds.COMPANY_INDUSTRIES, folder)
+    rows = spark.read.schema("raw_data variant").parquet(result.path).selectExpr("to_json(raw_data)").collect()
+    assert sorted(r[0] for r in rows) == ['{"COMPANY_ID":2}', '{"company_id":1}']
+
+
+def test_array_beyond_the_size_of_one_value(spark):
+    folder = tempfile.mkdtemp(prefix="jobscope-large-")
+    filler = "x" * 2000
+    with open(os.path.join(folder, "a.json"), "w") as out:
+        out.write("[" + ",".join(f'{{"company_id": {i}, "industry": "{filler}"}}' for i in range(70_000)) + "]")
+    result = stage_json_arrays(store_for(spark), ds.COMPANY_INDUSTRIES, folder)
+    assert (result.loaded, result.rejected) == (70_000, 0)
+
+
+def test_number_text_has_no_exponent(spark):
+    numbers = {"1e7": "10000000", "1e-7": "0.0000001", "-2.50e1": "-25", "1.5": "1.5", "0e3": "0", "1e21": "1000000000000000000000",
+               "100": "100", "1.25E2": "125", '"1e7"': "1e7"}
+    docs = spark.createDataFrame([(f'{{"v": {n}}}',) for n in numbers], "record string")
+    found = parse_json_records(docs).select(json_text("raw_data", "v")).collect()
+    assert [r[0] for r in found] == list(numbers.values())

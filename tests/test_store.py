@@ -8,7 +8,8 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from jobscope.functions.columns import to_integer
-from jobscope.plans import refresh
+from jobscope import jobs
+from jobscope.plans import refresh, reports
 from jobscope.sources.store import TableStore
 
 
@@ -89,3 +90,22 @@ def test_refresh_twice_gives_one_run(spark):
     assert ("job_postings", 2, 1) in first and ("companies", 2, 1) in first
     assert ("report", "postings_by_work_type", 2) in counts_first
     assert store.table("report", "postings_by_industry").where(F.col("industry") == "Tech").first()[1] == 1
+
+
+def test_reports_on_the_same_input_write_nothing(spark, sf0001):
+    jobs.postings_by_industry(spark, sf0001)
+    store = TableStore.for_session(spark)
+    before = {name: store.location("typed", name) for name in ("job_postings", "company_industries")}
+    jobs.top_titles_by_industry(spark, sf0001)
+    assert before == {name: store.location("typed", name) for name in before}
+    store.replace_table("typed", "job_postings", store.table("typed", "job_postings").limit(0))
+    assert jobs.postings_by_industry(spark, sf0001).count() > 0  # a table replaced by others is written again
+
+
+def test_dashboard_follows_rebuilt_tables(spark, sf0001):
+    bars = jobs.dashboard_data(spark, sf0001)
+    assert bars.count() > 0
+    store = TableStore.for_session(spark)
+    store.replace_table("typed", "job_postings", store.table("typed", "job_postings").limit(0))
+    views = {name: store.table("report", name) for name in reports.REPORT_VIEWS}
+    assert reports.dashboard_bars(views).count() == 0

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from jobscope import datasets as ds, jobs
 from jobscope.operators.clean import clean_csv_dataset
 from jobscope.plans import posting_reports, quality_reports
+from jobscope.plans.pay_reports import yearly_pay
+from jobscope.plans.table_checks import table_changes
 from jobscope.sources.inputs import typed
 from conftest import data_dir
 
@@ -215,3 +217,32 @@ def test_weighted_median_matches_python_on_ties_and_a_large_group(spark):
         expanded = [v for (gg, v), w in agg.items() if gg == g for _ in range(w)]
         expected[g] = (len(expanded), statistics.median(expanded))
     assert got == expected
+
+
+def test_salary_quartiles_match_sorted_pays(spark, sf001):
+    rows = typed(spark, sf001, "job_postings").select(
+        posting_reports.state_of_location().alias("state"), "title", "currency", yearly_pay().alias("pay")).collect()
+    pays = defaultdict(list)
+    for r in rows:
+        form = " ".join(unicodedata.normalize("NFKC", r.title or "").split()).lower()
+        if form and r.pay is not None:
+            pays[r.state, form, r.currency].append(r.pay)
+    found = jobs.salary_by_state_and_title(spark, sf001).collect()
+    assert len(found) == len(pays) > 100
+    for r in found:
+        held = sorted(pays[r.state, r.title, r.currency])
+        assert r.n == len(held)
+        for q, value in ((0.25, r.p25), (0.5, r.p50), (0.75, r.p75)):
+            low, part = divmod(q * (len(held) - 1), 1)
+            after = held[min(int(low) + 1, len(held) - 1)]
+            assert value == pytest.approx(held[int(low)] + part * (after - held[int(low)]))
+
+
+def test_changes_between_versions_swap_with_them(spark):
+    schema = "job_id long, title string, pay double"
+    old = spark.createDataFrame([(1, "a", 1.0), (1, "a", 1.0), (2, "b", None), (3, "c", 1.0), (3, "d", 2.0), (4, "x", 1.0)], schema)
+    new = spark.createDataFrame([(1, "a", 1.0), (2, "b", 5.0), (3, "c", 2.0), (3, "d", 1.0), (5, None, None)], schema)
+    found = {r.job_id: (r.change, r.changed_columns) for r in table_changes(old, new).collect()}
+    assert found == {1: ("unchanged", []), 2: ("changed", ["pay"]), 3: ("changed", []), 4: ("removed", []), 5: ("added", [])}
+    swapped = {r.job_id: (r.change, r.changed_columns) for r in table_changes(new, old).collect()}
+    assert swapped == found | {4: ("added", []), 5: ("removed", [])}
