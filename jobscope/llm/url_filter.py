@@ -49,9 +49,9 @@ def path_of(url: Column) -> Column:
 
 
 def fitting_rule(host: Column, path: Column, rules: list[Rule]) -> Column:
-    """The longest fitting rule as a struct (rule, verdict), or null.  An empty path is the root."""
+    """The longest fitting rule as a struct (rule, verdict), or null.  A rule's path begins with a
+    slash, so a url without any path fits none."""
     found = F.lit(None).cast("struct<rule:string,verdict:string>")
-    path = F.when(path == "", "/").otherwise(path)
     for rule in sorted(rules, key=lambda r: len(str(r))):
         fits = ((host == rule.host) | host.endswith(f".{rule.host}")) & path.startswith(rule.path)
         found = F.when(fits, F.struct(F.lit(str(rule)).alias("rule"), F.lit(rule.verdict).alias("verdict"))).otherwise(found)
@@ -94,7 +94,8 @@ def alias_verdicts(links: DataFrame, urls: DataFrame, rules: list[Rule]) -> Data
     parts = connected_components(edges.select(F.col("src").alias("id")), edges)
     written = links.select(F.explode(F.array("src", "dst")).alias("url")).unionByName(urls.select("url"))
     address = F.col("url")
-    ruled = written.select(normal_url(address).alias("id"), fitting_rule(host_of(address), path_of(address), rules)["verdict"].alias(
+    path = F.when(path_of(address) == "", "/").otherwise(path_of(address))  # a bare host leads to its root
+    ruled = written.select(normal_url(address).alias("id"), fitting_rule(host_of(address), path, rules)["verdict"].alias(
         "verdict")).where("verdict IS NOT NULL").groupBy("id").agg(F.min("verdict").alias("verdict"))
     decided = parts.join(ruled, "id").groupBy("component").agg(F.min("verdict").alias("alias_verdict"))  # allow sorts before block
     return parts.join(decided, "component").select(F.col("id").alias("node"), "alias_verdict")
