@@ -6,6 +6,11 @@ diagonals (place in the document less place in the passage) of each other.  Shar
 q-grams are therefore counted in overlapping bands of diagonals; only bands that reach
 the bound are aligned, and the alignment, banded as well, decides.
 
+Items are looked for as a whole, and items of one and a half windows or more also in
+windows of ``WINDOW`` bytes, each under the same edit bound, so part quotes are found too;
+windows that follow each other in a document make up one match.  Items beyond ``WHOLE``
+bytes are found by their windows alone, so an item may be of any length.
+
 ASCII letters compare without case and any ASCII white space equals a space.  Documents
 are read whole, in overlapping slices when they are long; missing texts count as empty.
 Passages shorter than ``MIN_PASSAGE`` bytes say too little to prove a leak and are
@@ -26,6 +31,8 @@ from pyspark.sql import functions as F
 Q = 8
 EDIT_SHARE = 0.05
 MIN_PASSAGE = 32
+WINDOW = 100
+WHOLE = 1000
 BLOCK_BYTES = 1 << 22
 SLICE_BYTES = 1 << 20
 TABLE_BITS = 22
@@ -45,19 +52,30 @@ def slots(grams: np.ndarray) -> np.ndarray:
     return (grams * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - TABLE_BITS)
 
 
+def passages_of(data: bytes) -> Iterator[tuple[bool, bytes]]:
+    """The parts of an item that are looked for, and whether each is the whole item."""
+    if len(data) <= WHOLE:
+        yield True, data
+    if len(data) >= WINDOW * 3 // 2:
+        last = len(data) - WINDOW
+        for start in [*range(0, last, WINDOW // 2), last]:
+            yield False, data[start:start + WINDOW]
+
+
 class Passages:
     """The q-gram index of a block of passages."""
 
     def __init__(self, items: list[tuple[int, str]]):
         rows = [(item, plain_bytes(text).strip()) for item, text in items]
-        rows = [(item, data) for item, data in rows if len(data) >= MIN_PASSAGE]
-        self.ids = [item for item, _ in rows]
-        self.data = [np.frombuffer(data, np.uint8) for _, data in rows]
+        rows = [(item, *part) for item, data in rows if len(data) >= MIN_PASSAGE for part in passages_of(data)]
+        self.ids = [item for item, _, _ in rows]
+        self.whole = [whole for _, whole, _ in rows]
+        self.data = [np.frombuffer(data, np.uint8) for _, _, data in rows]
         sizes = np.array([len(d) for d in self.data], dtype=np.int64)
         self.edits = (sizes * EDIT_SHARE).astype(np.int64)
         self.needed = sizes - Q + 1 - Q * self.edits
-        self.band = int(max(self.edits, default=0)) + 1
-        self.longest = int(max(sizes, default=0)) + 4 * self.band
+        self.band = self.edits + 1
+        self.longest = int(max(sizes + 4 * self.band, default=0))
         grams = [grams_of(d) for d in self.data]
         every = np.concatenate(grams) if grams else np.empty(0, "<u8")
         order = np.argsort(every, kind="stable")
@@ -75,22 +93,22 @@ class Passages:
         counts = last - first
         total = int(counts.sum())
         posting = np.arange(total) - np.repeat(np.cumsum(counts) - counts, counts) + np.repeat(first, counts)
-        diagonal = np.repeat(at, counts) - self.place[posting] + self.longest + self.band
-        band = diagonal // self.band
-        keys = (self.item[posting] << 32) | band
+        item = self.item[posting]
+        band = (np.repeat(at, counts) - self.place[posting] + self.longest) // self.band[item] + 1
+        keys = (item << 32) | band
         # A band spans two steps of diagonals and shares one with each neighbour.
         values, shared = np.unique(np.concatenate([keys, keys - 1]), return_counts=True)
         enough = shared >= self.needed[values >> 32] if len(values) else np.empty(0, bool)
         for key in values[enough].tolist():
-            yield key >> 32, (key & 0xFFFFFFFF) * self.band - self.longest - self.band
+            yield key >> 32, ((key & 0xFFFFFFFF) - 1) * int(self.band[key >> 32]) - self.longest
 
     def align(self, item: int, text: np.ndarray, diagonal: int) -> tuple[int, int, int] | None:
         """(start, end, edits) of the passage in the band, or None beyond its edit budget.
 
         Each cell holds edits * 2**32 + the diagonal where its alignment began."""
-        width, one = 4 * self.band, np.int64(1 << 32)
-        passage = self.data[item]
-        low = diagonal - self.band
+        band, passage = int(self.band[item]), self.data[item]
+        width, one = 4 * band, np.int64(1 << 32)
+        low = diagonal - band
         span = np.zeros(len(passage) + width, np.uint8)
         a, b = max(low, 0), min(low + len(span), len(text))
         span[a - low:b - low] = text[a:b]
@@ -136,18 +154,41 @@ def slices(texts: Iterator[bytes], overlap: int) -> Iterator[tuple[np.ndarray, l
         yield np.frombuffer(b"".join(parts), np.uint8), starts, numbers, lengths, 0
 
 
+def joined(matches: list[tuple[int, int, int, bool]]) -> Iterator[tuple[int, int, int]]:
+    """(start, end, edits) of the matches of one item in one text, given with whether each is the
+    whole item.  Windows inside a whole match are left out, others that touch are joined; edits
+    where two windows overlap count once."""
+    whole = sorted({match[:3] for match in matches if match[3]})
+    yield from whole
+    start = end = edits = counted = 0
+    for first, last, changed in sorted({match[:3] for match in matches if not match[3]}):
+        if any(first < after and last > before for before, after, _ in whole):
+            continue
+        if end and first > end:
+            yield start, end, edits
+            end = 0
+        if not end:
+            start, edits, counted = first, 0, 0
+        if first >= counted:
+            edits, counted = edits + changed, last
+        end = max(end, last)
+    if end:
+        yield start, end, edits
+
+
 def leaks_in(texts: list[str | None], passages: Passages) -> list[tuple[int, int, int, int, int]]:
     """(text number, passage id, start, end, edits) of every passage found in the texts.
 
     A passage that lacks its first or last bytes may be aligned with some of the padding
     around its text, so its middle tells which text it is in."""
-    rows = set()
+    found: dict[tuple[int, int], list] = {}
     for data, starts, numbers, lengths, offset in slices(map(plain_bytes, texts), passages.longest):
         for item, begin, end, edits in passages.find(data):
             k = int(np.searchsorted(starts, (begin + end) // 2, "right")) - 1
             shift = offset - starts[k]
-            rows.add((numbers[k], passages.ids[item], max(begin + shift, 0), min(end + shift, lengths[k]), edits))
-    return sorted(rows)
+            found.setdefault((numbers[k], passages.ids[item]), []).append(
+                (max(begin + shift, 0), min(end + shift, lengths[k]), edits, passages.whole[item]))
+    return sorted((*place, *match) for place, matches in found.items() for match in joined(matches))
 
 
 def passage_blocks(benchmark: DataFrame, item_id: str, text: str) -> Iterator[list[tuple[int, str]]]:
