@@ -144,6 +144,7 @@ class Places:
         counts[self.at] = total[self.which]
         self.own.append(self.at[self.first[np.concatenate(own)]] if own else np.empty(0, np.int64))
         self.counts.append(counts)
+        del self.distinct, self.first, self.which, self.held, self.order, self.bucket  # the next join needs the room
 
     def words(self, at: int, length: int) -> str:
         ends, text = self.arrays["ends"], self.arrays["words"]

@@ -22,7 +22,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobscope.llm.quality_rules import bound
+from jobscope.llm.quality_rules import bound, free_name
 
 CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -153,12 +153,13 @@ def scan_licenses(docs: DataFrame, text: str = "text", out: str = "license",
     A notice is found once per place where it stands, overlapping ones included.  All
     other columns stay; a column already called ``out`` is replaced."""
     rest = [F.col(f"`{c}`") for c in docs.columns if c != out]
-    spaced = docs.select(*rest, F.explode(F.array(plain_words(F.col(f"`{text}`")))).alias("_plain"))
+    plain = free_name(docs, "_plain")
+    spaced = docs.select(*rest, F.explode(F.array(plain_words(F.col(f"`{text}`")))).alias(plain))
     found = spaced.select(*rest, F.explode(F.array(F.struct(
-        F.when(F.trim("_plain") == "", 0).otherwise(
-            F.char_length("_plain") - F.char_length(F.translate("_plain", " ", "")) - 1)
+        F.when(F.trim(plain) == "", 0).otherwise(
+            F.char_length(plain) - F.char_length(F.translate(plain, " ", "")) - 1)
         .cast("long").alias("n_words"),
-        matches(F.col("_plain"), templates).alias("matches")))).alias(out))
+        matches(F.col(plain), templates).alias("matches")))).alias(out))
     labels = F.array(*[F.lit(t.label) for t in templates])
     base_numbers = [n for n, t in enumerate(templates) if t.base]
     whole = F.col(f"`{out}`")["matches"]

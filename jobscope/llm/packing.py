@@ -5,7 +5,8 @@ longest context plus a rest.  A rest is routed to the smallest context that hold
 opens a window there; the gap it leaves is filled from shorter documents, longest first,
 and at last by cutting one of them.  Windows are therefore full at every context length
 and hold no padding.  Windows of one context are dealt into step groups of equally many
-tokens, so that training steps cost the same.
+tokens, so that training steps cost the same; only the last group of a context in each
+input split may hold fewer.
 
 Each task packs the documents of its own input split: nothing is shuffled, no key can be
 hot, and a task holds about ``CHUNK_TOKENS`` tokens plus one document at a time.  What is
@@ -142,17 +143,21 @@ def pack_split(batches: Iterator[pa.RecordBatch], tokenizer: str,
     end, window = pack_ids([END_TOKEN]), contexts[0]
     docs: dict[int, tuple] = {}  # documents that still have tokens to place
     rests: list[tuple[int, int, int]] = []
-    numbers, steps = iter(range(1 << 36)), dict.fromkeys(contexts, 0)
+    numbers, groups = iter(range(1 << 36)), iter(range(1 << 36))
+    steps: dict[int, tuple[int, int]] = {}  # by context: the step group being filled and its tokens
 
     def pieces_of(windows: list[tuple[int, list]]) -> Iterator[pa.RecordBatch]:
         rows = []
         for context, pieces in windows:
             sequence, offset = split + next(numbers), 0
-            step = steps[context] = steps.get(context, 0) + context
+            group, tokens = steps.get(context, (0, STEP_TOKENS))
+            if tokens + context > STEP_TOKENS:
+                group, tokens = split + next(groups), 0
+            steps[context] = group, tokens + context
             for length, doc, start in pieces:
                 doc_id, ids = docs[doc]
                 rows.append((doc_id, start, length, ids[4 * start:4 * (start + length)], len(ids) // 4,
-                             sequence, offset, context, split + (step - 1) // STEP_TOKENS))
+                             sequence, offset, context, group))
                 offset += length
             if len(rows) >= 2000:
                 yield batch_of(rows)

@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import LongType
 
+from jobscope.llm.quality_rules import free_name
 from jobscope.operators.graph import connected_components
 from jobscope.sources.store import materialize
 
@@ -139,9 +140,10 @@ def keep_one_of_each(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
     keepers = found.groupBy("component_id", F.when(F.col("component_id").isNull(), F.col("print")).alias("_p")).agg(
         F.min(F.when(F.col("doc_id").eqNullSafe(F.col("component_id")), F.struct("text_hash"))).alias("k"))
     keepers = keepers.select(F.col("component_id").alias("_keep_id"), F.col("k.text_hash").alias("_keep_hash"))
-    marked = docs.withColumns({"_row_id": F.col(f"`{doc_id}`"), "_row_hash": F.xxhash64(f"`{text}`")})
-    kept = marked.join(keepers, marked["_row_id"].eqNullSafe(keepers["_keep_id"])
-                       & (marked["_row_hash"] == keepers["_keep_hash"]), "left_semi")
-    once = Window.partitionBy("_row_id", "_row_hash").orderBy("_row_id")
-    return kept.withColumn("_copy", F.row_number().over(once)).where("_copy = 1").select(
+    row_id, row_hash, copy = (free_name(docs, name) for name in ("_row_id", "_row_hash", "_copy"))
+    marked = docs.withColumns({row_id: F.col(f"`{doc_id}`"), row_hash: F.xxhash64(f"`{text}`")})
+    kept = marked.join(keepers, marked[row_id].eqNullSafe(keepers["_keep_id"])
+                       & (marked[row_hash] == keepers["_keep_hash"]), "left_semi")
+    once = Window.partitionBy(row_id, row_hash).orderBy(row_id)
+    return kept.withColumn(copy, F.row_number().over(once)).where(F.col(copy) == 1).select(
         *[F.col(f"`{c}`") for c in docs.columns])
