@@ -36,6 +36,7 @@ from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import StringType
 
 from jobscope.llm.interleave import LENGTH, ODD, hash_24, repeats, words_at
+from jobscope.llm.quality_rules import free_name
 from jobscope.sources.store import materialize, new_stamp, shared_folder
 
 ANCHOR = 32
@@ -368,6 +369,10 @@ def cut_texts(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", diges
     return materialize(cut.select("digest", "removed", "spans", kept.alias("kept")), "cut-texts")
 
 
+#: Names that the steps below give to columns of their own.
+HELPERS = ("_digest", "_place", "_size", "_first", "digest", "removed", "spans")
+
+
 def with_repeats_removed(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                          digest_only: bool = False) -> DataFrame:
     """Add ``n_bytes``, ``n_removed``, ``n_spans`` and ``kept`` to every row.
@@ -376,6 +381,8 @@ def with_repeats_removed(docs: DataFrame, doc_id: str = "doc_id", text: str = "t
     ``digest_only`` it is the SHA-256 of the remaining bytes, and the text column goes.
     Columns that already have these names are replaced."""
     new = ("n_bytes", "n_removed", "n_spans", "kept")
+    aside = {c: free_name(docs, f"_{c}_") for c in docs.columns if c.lower() in HELPERS and c not in (doc_id, text)}
+    docs = docs.withColumnsRenamed(aside)
     rest = [F.col(f"`{c}`") for c in docs.columns if c not in new and not (digest_only and c == text)]
     placed = with_place(docs, doc_id, text).select(*rest, "_digest", "_place", F.octet_length(text_bytes(text)).cast(
         "long").alias("_size"))
@@ -387,4 +394,5 @@ def with_repeats_removed(docs: DataFrame, doc_id: str = "doc_id", text: str = "t
     return found.select(*rest, F.col("_size").alias("n_bytes"),
                         F.when(copy, F.col("_size")).otherwise(F.coalesce("removed", F.lit(0))).alias("n_removed"),
                         F.when(copy, 1).otherwise(F.coalesce("spans", F.lit(0))).cast("long").alias("n_spans"),
-                        F.when(copy, nothing).otherwise(F.coalesce("kept", whole)).alias("kept"))
+                        F.when(copy, nothing).otherwise(F.coalesce("kept", whole)).alias("kept")).withColumnsRenamed(
+                            {name: column for column, name in aside.items()})
