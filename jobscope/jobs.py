@@ -15,7 +15,7 @@ from jobscope import datasets as ds
 from jobscope.operators import joins
 from jobscope.operators.clean import clean_dataset, clean_json_members
 from jobscope.plans import (company_reports, industry_reports, market_reports, pay_reports, posting_reports,
-                            predictions, quality_reports, reports, skill_reports, table_checks)
+                            predictions, quality_reports, recommendations, reports, skill_reports, table_checks)
 from jobscope.sources.inputs import input_version, read_input, typed
 from jobscope.plans import refresh
 from jobscope.sources.readers import load_json_dataset, raw_documents, read_json_arrays
@@ -390,6 +390,11 @@ def near_duplicate_postings(spark: SparkSession, folder: str) -> DataFrame:
     return quality_reports.near_duplicate_postings(typed(spark, folder, "job_postings"))
 
 
+def related_postings(spark: SparkSession, folder: str) -> DataFrame:
+    """For every posting the five others with the most similar title and description."""
+    return recommendations.related_postings(typed(spark, folder, "job_postings"))
+
+
 # Loads and the report layer --------------------------------------------------
 
 def load_json_records(spark: SparkSession, folder: str, name: str) -> DataFrame:
