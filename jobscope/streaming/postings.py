@@ -1,37 +1,36 @@
 """Streaming and incremental processing of arriving raw postings.
 
-Raw posting files are read with the Structured Streaming file source; its
-checkpoint records which files each micro-batch took, so a restarted query
-neither skips nor re-reads a file.  Each micro-batch is typed exactly like the
-batch cleaning job and handed to ``foreachBatch``.
-
-Sinks are idempotent without deleting anything: a micro-batch writes its
-output into ``batch_id=<n>/attempt=<stamp>`` and readers use the newest
-committed attempt (one with Spark's ``_SUCCESS`` marker) of each batch id.  A batch that is replayed after a failure therefore replaces
-its earlier attempt instead of adding to it.
-
-* Counts are kept as running totals per batch (no streaming state store): the
-  totals after a batch are the previous totals plus the batch's counts, and the
-  published table is repointed at them.  For industries, postings are counted
-  per company inside each batch before the join, so large employers cost one
-  row per batch.
-* The latest-version table is split into hash buckets of job_id; a batch
-  rewrites only the buckets it touches, as a new version per bucket, merging
-  with the rule "later listing, then more views", which is idempotent.
+Raw posting files are read with Spark's file source, whose checkpoint records the files taken,
+and typed exactly like the batch cleaning job.  Spark keeps all progress and state:
+
+* Counts are streaming aggregations.  Their totals live in Spark's state store, and each batch
+  replaces the published table with the new totals, so a batch that runs again after a failure
+  publishes the same numbers.
+* Loaded rows go through Spark's file sink, which lists only the files of finished batches.
+* Latest versions are appended per batch and the newest one per posting is picked on reading,
+  so neither the order of arrival nor a repeated batch matters.
+
+Every job processes the files that have arrived and returns; a later run goes on from there.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
 from jobscope import datasets as ds
 from jobscope.operators.clean import clean_csv_dataset
+from jobscope.operators.joins import keyed_postings
 from jobscope.sources.readers import MALFORMED, text_schema, with_null_tokens
-from jobscope.sources.store import TableStore, new_stamp, path_exists
+from jobscope.sources.store import TableStore, path_exists
 
 POSTING_COLUMNS = ds.JOB_POSTINGS.columns
+LATEST_COLUMNS = "job_id bigint, listed_time timestamp_ntz, views bigint, title string, company_name string"
+
+
 def read_posting_stream(spark: SparkSession, path: str, file_format: str = "csv",
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """A stream of raw posting rows (27 text columns) from files arriving under ``path``.
@@ -57,241 +56,107 @@ def typed_postings(raw: DataFrame) -> DataFrame:
     return clean_csv_dataset(raw, ds.JOB_POSTINGS)
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
-
-
-def committed_attempts(spark: SparkSession, root: str) -> dict[int, str]:
-    """Newest committed attempt folder of each batch id under ``root``
-    (``batch_id=<n>/attempt=<stamp>`` holding Spark's ``_SUCCESS`` marker)."""
-    fs, base = _fs(spark, root)
-    if not fs.exists(base):
-        return {}
-    found: dict[int, str] = {}
-    for batch in fs.listStatus(base):
-        name = batch.getPath().getName()
-        if not (batch.isDirectory() and name.startswith("batch_id=")):
-            continue
-        attempts = sorted((a.getPath() for a in fs.listStatus(batch.getPath())
-                           if a.getPath().getName().startswith("attempt=")),
-                          key=lambda p: p.getName(), reverse=True)
-        for attempt in attempts:
-            if fs.exists(attempt.suffix("/_SUCCESS")):
-                found[int(name.split("=", 1)[1])] = attempt.toString()
-                break
-    return found
-
-
-class BatchSink:
-    """Per-batch outputs under ``root``; the newest committed attempt of each batch
-    id wins, so a replayed batch replaces its earlier attempt."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-
-    def write(self, df: DataFrame, batch_id: int) -> str:
-        path = f"{self.root}/batch_id={batch_id}/attempt={new_stamp()}"
-        df.write.mode("errorifexists").parquet(path)
-        return path
-
-    def read(self, schema_ddl: str, batches: list[int] | None = None) -> DataFrame:
-        attempts = committed_attempts(self.spark, self.root)
-        paths = [p for b, p in sorted(attempts.items()) if batches is None or b in batches]
-        if not paths:
-            return self.spark.createDataFrame([], schema_ddl)
-        return self.spark.read.schema(schema_ddl).parquet(*paths)
-
-
-class RunningTotals:
-    """Totals kept after every micro-batch: the totals after batch ``b`` are the
-    totals after the latest earlier batch plus batch ``b``'s own counts.  A replayed
-    batch starts again from the same earlier totals, so nothing is counted twice,
-    and each batch reads only one small earlier result."""
-
-    def __init__(self, spark: SparkSession, root: str, keys: list[str], measures: list[str],
-                 schema_ddl: str):
-        self.sink = BatchSink(spark, root)
-        self.keys, self.measures, self.schema_ddl = keys, measures, schema_ddl
-
-    def update(self, counts: DataFrame, batch_id: int) -> str:
-        earlier = [b for b in committed_attempts(self.sink.spark, self.sink.root) if b < batch_id]
-        previous = self.sink.read(self.schema_ddl, [max(earlier)]) if earlier else \
-            self.sink.spark.createDataFrame([], self.schema_ddl)
-        totals = previous.unionByName(counts.select(*self.keys, *self.measures)).groupBy(*self.keys).agg(
-            *[F.sum(m).cast("bigint").alias(m) for m in self.measures])
-        return self.sink.write(totals, batch_id)
-
-    def latest(self) -> DataFrame:
-        attempts = committed_attempts(self.sink.spark, self.sink.root)
-        if not attempts:
-            return self.sink.spark.createDataFrame([], self.schema_ddl)
-        return self.sink.read(self.schema_ddl, [max(attempts)])
-
-
-def _run(query: StreamingQuery) -> None:
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
-
-
-def _start(stream: DataFrame, handler, checkpoint: str, available_now: bool = True,
-           stop_after_batches: int | None = None) -> None:
-    """Run a foreachBatch query until the available input is processed.
-
-    ``stop_after_batches`` stops the query after that many batches of this run, as an
-    operator stopping it would; a later run resumes from the checkpoint."""
-    seen = {"n": 0}
-
-    def on_batch(df: DataFrame, batch_id: int) -> None:
-        handler(df, batch_id)
-        seen["n"] += 1
-
-    writer = stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    query = writer.start()
+def run_available(writer: DataStreamWriter, checkpoint: str, stop_after_batches: int | None = None) -> None:
+    """Process all input that has arrived, or stop once so many batches of this run are done."""
+    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     if stop_after_batches is None:
-        _run(query)
+        query.awaitTermination()
         return
-    while query.isActive and seen["n"] < stop_after_batches:
-        query.awaitTermination(0.2)
+    while len(query.recentProgress) < stop_after_batches and not query.awaitTermination(0.2):
+        pass
     query.stop()
 
 
+def read_sink(spark: SparkSession, path: str, schema_ddl: str) -> DataFrame:
+    """The rows that finished batches wrote to ``path``; none if no batch has run yet."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema_ddl)
+    return spark.read.schema(schema_ddl).parquet(path)
+
+
+def publish_totals(totals: DataFrame, name: str, schema_ddl: str, checkpoint: str, store: TableStore,
+                   report: Callable[[DataFrame], DataFrame] = lambda df: df,
+                   stop_after_batches: int | None = None) -> DataFrame:
+    """Run a streaming aggregation and replace the report table ``name`` after each batch.
+
+    ``report`` turns the totals so far into the rows of the table.  A stream that starts anew
+    also starts with an empty table."""
+    if not (store.exists("report", name) and path_exists(store.spark, checkpoint)):
+        store.replace_table("report", name, store.spark.createDataFrame([], schema_ddl))
+    run_available(
+        totals.writeStream.outputMode("complete").foreachBatch(
+            lambda batch, _: store.replace_table("report", name, report(batch)) and None),
+        checkpoint, stop_after_batches)
+    return store.table("report", name)
+
+
 def stream_postings_by_work_type(spark: SparkSession, source: str, checkpoint: str,
                                  store: TableStore | None = None, file_format: str = "csv",
                                  max_files_per_trigger: int | None = None,
                                  stop_after_batches: int | None = None) -> DataFrame:
-    """Keep postings per formatted work type current as raw postings arrive; after
-    each batch the report table points at the new totals."""
-    store = store or TableStore.for_session(spark)
-    ddl = "formatted_work_type string, nb_offres bigint"
-    totals = RunningTotals(spark, f"{checkpoint}/totals", ["formatted_work_type"], ["nb_offres"], ddl)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        counts = (typed_postings(batch)
-                  .where(F.col("formatted_work_type").isNotNull() & F.col("job_id").isNotNull())
-                  .groupBy("formatted_work_type").agg(F.count(F.lit(1)).alias("nb_offres")))
-        store.point_table("report", "stream_postings_by_work_type", totals.update(counts, batch_id), ddl)
-
-    _start(read_posting_stream(spark, source, file_format, max_files_per_trigger), handle,
-           f"{checkpoint}/query", stop_after_batches=stop_after_batches)
-    return totals.latest()
+    """Keep postings per formatted work type current as raw postings arrive."""
+    rows = typed_postings(read_posting_stream(spark, source, file_format, max_files_per_trigger))
+    totals = (rows.where("formatted_work_type IS NOT NULL AND job_id IS NOT NULL")
+              .groupBy("formatted_work_type").agg(F.count(F.lit(1)).alias("nb_offres")))
+    return publish_totals(totals, "stream_postings_by_work_type", "formatted_work_type string, nb_offres bigint",
+                          checkpoint, store or TableStore.for_session(spark), stop_after_batches=stop_after_batches)
 
 
 def stream_postings_by_industry(spark: SparkSession, source: str, industries: DataFrame,
                                 checkpoint: str, store: TableStore | None = None,
                                 file_format: str = "csv", max_files_per_trigger: int | None = None,
                                 stop_after_batches: int | None = None) -> DataFrame:
-    """Keep postings per company industry current as raw postings arrive; company
-    industries are a fixed table.  Each batch counts its postings per company, joins
-    those counts to the industries and adds them to the running industry totals, so
-    a batch costs one row per company and industry it touches."""
-    from jobscope.operators.joins import keyed_postings
-
-    store = store or TableStore.for_session(spark)
-    ddl = "industry string, nb_offres bigint"
-    totals = RunningTotals(spark, f"{checkpoint}/totals", ["industry"], ["nb_offres"], ddl)
-    links = industries.select("company_id", "industry").where(F.col("company_id").isNotNull())
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        per_company = keyed_postings(typed_postings(batch).where(F.col("job_id").isNotNull()), []) \
-            .groupBy("company_id").agg(F.count(F.lit(1)).alias("n"))
-        counts = per_company.join(links, "company_id").groupBy("industry").agg(
-            F.sum("n").cast("bigint").alias("nb_offres"))
-        store.point_table("report", "stream_postings_by_industry", totals.update(counts, batch_id), ddl)
-
-    _start(read_posting_stream(spark, source, file_format, max_files_per_trigger), handle,
-           f"{checkpoint}/query", stop_after_batches=stop_after_batches)
-    return totals.latest()
-
-
-class BucketedLatest:
-    """A table keyed by job_id, split into hash buckets; each bucket is replaced by
-    writing a new version of it, and a small manifest names each bucket's newest
-    version (at most one manifest row per bucket is read back to the driver)."""
-
-    COLUMNS = "job_id bigint, listed_time timestamp_ntz, views bigint, title string, company_name string"
-
-    def __init__(self, spark: SparkSession, root: str, buckets: int = 64):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.buckets = buckets
-
-    def bucket_of(self, col: str = "job_id") -> F.Column:
-        return F.pmod(F.xxhash64(F.col(col)), F.lit(self.buckets)).cast("int")
-
-    def _latest_versions(self) -> dict[int, str]:
-        manifest = f"{self.root}/_manifest"
-        if not path_exists(self.spark, manifest):
-            return {}
-        rows = self.spark.read.parquet(manifest).groupBy("bucket").agg(
-            F.max("version").alias("version")).collect()
-        return {r["bucket"]: r["version"] for r in rows}
-
-    def read(self, buckets: list[int] | None = None) -> DataFrame:
-        latest = self._latest_versions()
-        wanted = latest if buckets is None else {b: v for b, v in latest.items() if b in set(buckets)}
-        if not wanted:
-            return self.spark.createDataFrame([], self.COLUMNS)
-        paths = [f"{self.root}/version={v}/bucket={b}" for b, v in sorted(wanted.items())]
-        return self.spark.read.schema(self.COLUMNS).parquet(*paths)
-
-    def merge(self, rows: DataFrame) -> None:
-        """Merge rows into the table: per job_id keep the later listing, then more views."""
-        incoming = rows.select("job_id", "listed_time", "views", "title", "company_name") \
-            .where(F.col("job_id").isNotNull()).withColumn("bucket", self.bucket_of())
-        touched = [r["bucket"] for r in incoming.select("bucket").distinct().collect()]
-        if not touched:
-            return
-        current = self.read(touched).withColumn("bucket", self.bucket_of())
-        best = F.max(F.struct("listed_time", "views", "title", "company_name")).alias("v")
-        merged = current.unionByName(incoming).groupBy("bucket", "job_id").agg(best).select(
-            "bucket", "job_id", "v.listed_time", "v.views", "v.title", "v.company_name")
-        version = new_stamp()
-        merged.write.mode("errorifexists").partitionBy("bucket").parquet(f"{self.root}/version={version}")
-        self.spark.createDataFrame([(b, version) for b in touched], "bucket int, version string") \
-            .coalesce(1).write.mode("errorifexists").parquet(f"{self.root}/_manifest/version={version}")
-
-
-def stream_latest_postings(spark: SparkSession, source: str, target_root: str, checkpoint: str,
-                           file_format: str = "csv", buckets: int = 64,
-                           max_files_per_trigger: int | None = None,
-                           stop_after_batches: int | None = None) -> DataFrame:
-    """Upsert arriving posting versions into a job_id-keyed table holding each
-    posting's latest version; an older version arriving late never wins."""
-    target = BucketedLatest(spark, target_root, buckets)
+    """Keep postings per company industry current as raw postings arrive; company industries
+    are a fixed table.
+
+    The stream counts postings per company, and each batch joins these totals to the industries:
+    the largest employer is one row of the join, however many postings it has."""
+    rows = typed_postings(read_posting_stream(spark, source, file_format, max_files_per_trigger))
+    totals = keyed_postings(rows.where("job_id IS NOT NULL"), []).groupBy("company_id").agg(F.count(F.lit(1)).alias("n"))
+    links = industries.select("company_id", "industry")
+
+    def per_industry(companies: DataFrame) -> DataFrame:
+        return companies.join(links, "company_id").groupBy("industry").agg(F.sum("n").alias("nb_offres"))
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        target.merge(typed_postings(batch))
+    return publish_totals(totals, "stream_postings_by_industry", "industry string, nb_offres bigint", checkpoint,
+                          store or TableStore.for_session(spark), per_industry, stop_after_batches)
 
-    _start(read_posting_stream(spark, source, file_format, max_files_per_trigger), handle,
-           f"{checkpoint}/query", stop_after_batches=stop_after_batches)
-    return target.read()
+
+def latest_versions(rows: DataFrame) -> DataFrame:
+    """One row per job id: the version with the later listing, then more views."""
+    version = F.struct("listed_time", "views", "title", "company_name")
+    return rows.where("job_id IS NOT NULL").groupBy("job_id").agg(F.max(version).alias("v")).select("job_id", "v.*")
+
+
+def stream_latest_postings(spark: SparkSession, source: str, target: str, checkpoint: str,
+                           file_format: str = "csv", max_files_per_trigger: int | None = None,
+                           stop_after_batches: int | None = None) -> DataFrame:
+    """Keep each posting's latest version as versions arrive in any order.
+
+    A batch appends the latest of its own versions to the files under ``target``; the result
+    picks the latest over all batches.  An older version that arrives late never wins."""
+    rows = typed_postings(read_posting_stream(spark, source, file_format, max_files_per_trigger))
+    run_available(
+        rows.writeStream.foreachBatch(lambda batch, _: latest_versions(batch).write.mode("append").parquet(target)),
+        checkpoint, stop_after_batches)
+    return latest_versions(read_sink(spark, target, LATEST_COLUMNS))
 
 
 def incremental_posting_load(spark: SparkSession, source: str, root: str, checkpoint: str,
                              max_files_per_trigger: int | None = None,
                              stop_after_batches: int | None = None) -> tuple[DataFrame, DataFrame]:
-    """Load newly arrived posting CSV files into an append-only raw table and typed
-    table under ``root``.  The stream checkpoint records the files already loaded, so
-    a rerun skips them and a stopped run resumes where it stopped.  Returns the raw
-    and typed tables as currently loaded."""
-    raw_sink = BatchSink(spark, f"{root}/raw")
-    typed_sink = BatchSink(spark, f"{root}/typed")
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        raw = with_null_tokens(batch, POSTING_COLUMNS)
-        raw_sink.write(raw, batch_id)
-        typed_sink.write(typed_postings(raw), batch_id)
+    """Load newly arrived posting CSV files into a raw table and a typed table under ``root``.
 
-    _start(read_posting_stream(spark, source, "csv", max_files_per_trigger), handle,
-           f"{checkpoint}/query", stop_after_batches=stop_after_batches)
-    raw_ddl = ", ".join(f"{c} string" for c in POSTING_COLUMNS)
-    typed_ddl = typed_postings(spark.createDataFrame([], raw_ddl)).schema.toDDL()
-    return raw_sink.read(raw_ddl), typed_sink.read(typed_ddl)
+    The typed table follows the raw one as a stream of its own.  Files loaded before are
+    skipped, and a stopped run goes on where it stopped.  Returns the raw and typed tables."""
+    raw_path, typed_path = f"{root}/raw", f"{root}/typed"
+    arriving = with_null_tokens(read_posting_stream(spark, source, "csv", max_files_per_trigger), POSTING_COLUMNS)
+    run_available(arriving.writeStream.format("parquet").option("path", raw_path), f"{checkpoint}/raw", stop_after_batches)
+    raw = read_sink(spark, raw_path, ", ".join(f"{c} string" for c in POSTING_COLUMNS))
+    if path_exists(spark, raw_path):
+        loaded = typed_postings(read_posting_stream(spark, raw_path, "parquet", max_files_per_trigger))
+        run_available(loaded.writeStream.format("parquet").option("path", typed_path), f"{checkpoint}/typed", stop_after_batches)
+    return raw, read_sink(spark, typed_path, typed_postings(raw).schema.toDDL())
 
 
 def stream_daily_postings_watermark(spark: SparkSession, source: str, checkpoint: str,
@@ -300,7 +165,6 @@ def stream_daily_postings_watermark(spark: SparkSession, source: str, checkpoint
     """Posting rows per listing day from a postings stream.  A day is closed, and its
     count emitted once, when the event-time watermark (latest listing seen minus
     ``lateness``) passes its end; rows for a closed day are dropped."""
-    sink = BatchSink(spark, f"{checkpoint}/days")
     typed = typed_postings(read_posting_stream(spark, source, file_format, max_files_per_trigger))
     # Event time as an instant at the same UTC wall clock, so days are UTC days.
     events = typed.where(F.col("listed_time").isNotNull()).select(
@@ -313,11 +177,6 @@ def stream_daily_postings_watermark(spark: SparkSession, source: str, checkpoint
     out = days.select(
         F.date_from_unix_date((F.unix_seconds(F.col("window.start")) / 86400).cast("int")).alias("listed_date"),
         F.col("posting_rows").cast("bigint"))
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        sink.write(batch, batch_id)
-
-    query = (out.writeStream.outputMode("append").foreachBatch(handle)
-             .option("checkpointLocation", f"{checkpoint}/query").trigger(availableNow=True).start())
-    _run(query)
-    return sink.read("listed_date date, posting_rows bigint")
+    path = f"{checkpoint}/days"
+    run_available(out.writeStream.outputMode("append").format("parquet").option("path", path), f"{checkpoint}/query")
+    return read_sink(spark, path, "listed_date date, posting_rows bigint")
