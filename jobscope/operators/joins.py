@@ -8,14 +8,16 @@ keep the work spread out:
   (map-side partial aggregation), so the join sees one row per company and
   group instead of one per posting.
 * Joins that must emit every posting row use ``salted_join``: keys that may hold
-  a large share of the rows are found with a single bounded ``freqItems`` pass,
-  their rows on the large side are spread over several salt values, and the
-  matching rows of the small side are repeated once per salt.  The hot-key list
-  holds at most ``1 / share`` keys by construction, so it is safe to inline.
+  a large share of the rows are found with a bounded ``freqItems`` pass and counted
+  exactly, their rows on the large side are spread over salt values in proportion to
+  that count, and the matching rows of the small side are repeated once per salt.  At
+  most ``1 / share`` keys can be hot, so they are safe to inline.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -39,40 +41,40 @@ def hot_keys(df: DataFrame, key: str, share: float = 0.01) -> list:
     return [k for k in (row[0] if row else []) if k is not None]
 
 
-def salt_count(df: DataFrame) -> int:
-    """Ways to split one hot key: the session's shuffle parallelism, at least 2."""
-    spark = df.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    return max(2, parts)
+def salts_per_key(df: DataFrame, key: str, share: float = 0.01, salts: int | None = None) -> dict:
+    """How many salts each key with at least ``share`` of the rows of ``df`` needs.
+
+    A key gets its exact share of ``salts`` (the session's shuffle partitions unless given), so
+    each salt holds about as many rows as an ordinary partition.  Two passes read ``key`` alone;
+    call this on a frame close to its scan, or its plan runs again up to this point."""
+    candidates = hot_keys(df, key, share)
+    if not candidates:
+        return {}
+    salts = salts or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    counts = df.groupBy(F.when(F.col(key).isin(candidates), F.col(key)).alias("key")).count().collect()
+    rows = sum(r["count"] for r in counts)
+    return {r["key"]: max(2, math.ceil(salts * r["count"] / rows)) for r in counts
+            if r["key"] is not None and r["count"] >= share * rows}
 
 
 def salted_join(big: DataFrame, small: DataFrame, key: str, how: str = "inner",
-                hot: list | None = None, salts: int | None = None,
+                hot: dict | None = None, salts: int | None = None,
                 share: float = 0.01) -> DataFrame:
     """Equi-join ``big`` and ``small`` on ``key`` with hot keys of ``big`` spread out.
 
+    ``hot`` is the result of ``salts_per_key``, found on ``big`` itself unless given.
     ``how`` is ``inner`` or ``left`` (rows of ``big`` are never duplicated or lost by
     salting: each goes to exactly one salt, and every salt sees all matching rows of
     ``small``).  NULL keys match nothing, as in any equi-join."""
     if how not in ("inner", "left"):
         raise ValueError("salted_join supports inner and left joins")
-    hot = hot_keys(big, key, share) if hot is None else hot
+    hot = salts_per_key(big, key, share, salts) if hot is None else hot
     if not hot:
         return big.join(small, on=key, how=how)
-    salts = salts or salt_count(big)
-    is_hot_big = F.col(key).isin(hot)
-    big_salted = big.withColumn(
-        SALT,
-        F.when(is_hot_big, F.pmod(F.xxhash64(*[F.col(c) for c in _salt_columns(big)]), F.lit(salts)))
-        .otherwise(F.lit(0)).cast("int"),
-    )
-    small_salted = small.withColumn(
-        SALT,
-        F.explode(
-            F.when(F.col(key).isin(hot), F.sequence(F.lit(0), F.lit(salts - 1)))
-            .otherwise(F.array(F.lit(0)))
-        ),
-    )
+    ways = F.coalesce(F.create_map(*[F.lit(v) for pair in hot.items() for v in pair])[F.col(key)], F.lit(1))
+    row_hash = F.xxhash64(*[F.col(c) for c in _salt_columns(big)])
+    big_salted = big.withColumn(SALT, F.pmod(row_hash, ways).cast("int"))
+    small_salted = small.withColumn(SALT, F.explode(F.sequence(F.lit(0), ways - 1)))
     return big_salted.join(small_salted, on=[key, SALT], how=how).drop(SALT)
 
 
@@ -96,7 +98,7 @@ def keyed_postings(postings: DataFrame, columns: list[str]) -> DataFrame:
 def postings_with_industry(postings: DataFrame, industries: DataFrame,
                            columns: tuple[str, ...] = ("job_id", "title", "med_salary",
                                                        "formatted_work_type"),
-                           hot: list | None = None) -> DataFrame:
+                           hot: dict | None = None) -> DataFrame:
     """Every posting paired with each industry row of its company (many-to-many).
 
     Postings with no or an unknown company drop out; repeated postings and repeated
@@ -110,7 +112,7 @@ def postings_with_industry(postings: DataFrame, industries: DataFrame,
 def postings_with_company(postings: DataFrame, companies: DataFrame,
                           posting_columns: tuple[str, ...] = ("job_id", "title"),
                           company_columns: tuple[str, ...] = ("name", "company_size", "state", "city"),
-                          hot: list | None = None) -> DataFrame:
+                          hot: dict | None = None) -> DataFrame:
     """Every posting paired with each company row of its company id."""
     left = keyed_postings(postings, list(posting_columns))
     right = companies.select("company_id", *company_columns).where(F.col("company_id").isNotNull())

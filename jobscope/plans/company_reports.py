@@ -79,23 +79,18 @@ def headcount_at_posting(postings: DataFrame, counts: DataFrame) -> DataFrame:
     """As-of join: for every posting row with a company, the company's snapshot last
     recorded at or before the listing time (latest time, then greatest counts).
 
-    The as-of value depends only on (company, listing time), so it is computed once
-    per distinct pair: those pairs are joined (salted for large employers) to the
-    company's snapshots, filtered to earlier snapshots and reduced to the best one,
-    then joined back to the posting rows on (company, listing time)."""
+    Each company's snapshots are gathered into one history, a few values per recording time,
+    which meets the company's postings in a single join (salted for large employers); every
+    posting then picks its snapshot from the history, so no posting is repeated per snapshot."""
     keyed = joins.keyed_postings(postings, ["job_id", "listed_time"])
-    moments = keyed.select("company_id", "listed_time").where(
-        F.col("listed_time").isNotNull()).distinct()
-    snaps = counts.select("company_id", "time_recorded", "employee_count", "follower_count").where(
-        F.col("company_id").isNotNull() & F.col("time_recorded").isNotNull())
-    candidates = joins.salted_join(moments, snaps, "company_id").where(
-        F.col("time_recorded") <= F.col("listed_time"))
-    best = candidates.groupBy("company_id", "listed_time").agg(
-        F.max(F.struct(*_snapshot_order())).alias("s"))
-    joined = keyed.join(best, ["company_id", "listed_time"], "left")
-    return joined.select("job_id", "company_id", "listed_time",
-                         F.col("s.time_recorded").alias("snapshot_time"),
-                         F.col("s.employee_count").alias("employee_count"))
+    history = (counts.where("company_id IS NOT NULL AND time_recorded IS NOT NULL")
+               .groupBy("company_id", "time_recorded").agg(F.max(F.struct(*_snapshot_order())).alias("s"))
+               .groupBy("company_id").agg(F.collect_list("s").alias("history")))
+    joined = joins.salted_join(keyed, history, "company_id", how="left")
+    last = F.array_max(F.filter("history", lambda s: s["time_recorded"] <= F.col("listed_time")))
+    return joined.withColumn("s", last).select(
+        "job_id", "company_id", "listed_time",
+        F.col("s.time_recorded").alias("snapshot_time"), F.col("s.employee_count").alias("employee_count"))
 
 
 def company_profiles(companies: DataFrame, industries: DataFrame, specialities: DataFrame,

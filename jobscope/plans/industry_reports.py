@@ -180,10 +180,11 @@ def _distinct_postings_by_industry(postings: DataFrame, industries: DataFrame,
     ``attributes`` holds distinct (job_id, item) rows.  Distinct (job_id, industry)
     pairs are joined to them on job_id; every resulting triple is then distinct, so
     a plain count gives distinct postings."""
-    job_companies = joins.keyed_postings(postings, ["job_id"]).distinct()
+    keyed = joins.keyed_postings(postings, ["job_id"])
     links = industries.select("company_id", "industry").where(
         F.col("company_id").isNotNull()).distinct()
-    job_industries = joins.salted_join(job_companies, links, "company_id").select(
+    hot = joins.salts_per_key(keyed, "company_id")
+    job_industries = joins.salted_join(keyed.distinct(), links, "company_id", hot=hot).select(
         "job_id", "industry").distinct()
     counts = job_industries.join(attributes, "job_id").groupBy("industry", item).agg(
         F.count(F.lit(1)).alias("postings"))

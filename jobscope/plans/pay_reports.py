@@ -74,12 +74,13 @@ def skill_premium_by_industry(postings: DataFrame, industries: DataFrame,
     """Per industry and skill code: mean yearly pay of postings asking for the skill
     versus the industry's other postings with pay.  A posting's pay is the mean over
     its rows; industries come from its company."""
-    jobs_pay = joins.keyed_postings(
+    paid = joins.keyed_postings(
         postings.select("job_id", "company_name", yearly_pay().alias("yearly"))
-        .where(F.col("yearly").isNotNull() & F.col("job_id").isNotNull()), ["job_id", "yearly"]) \
-        .groupBy("job_id", "company_id").agg(F.avg("yearly").alias("pay"))
+        .where(F.col("yearly").isNotNull() & F.col("job_id").isNotNull()), ["job_id", "yearly"])
+    jobs_pay = paid.groupBy("job_id", "company_id").agg(F.avg("yearly").alias("pay"))
     links = industries.select("company_id", "industry").where(F.col("company_id").isNotNull()).distinct()
-    job_industry = joins.salted_join(jobs_pay, links, "company_id").groupBy("job_id", "industry").agg(
+    hot = joins.salts_per_key(paid, "company_id")
+    job_industry = joins.salted_join(jobs_pay, links, "company_id", hot=hot).groupBy("job_id", "industry").agg(
         F.avg("pay").alias("pay"))
     totals = job_industry.groupBy("industry").agg(F.count(F.lit(1)).alias("n_all"),
                                                  F.sum("pay").alias("sum_all"))

@@ -18,3 +18,9 @@ def test_salted_join_equals_plain_join(spark, how):
                      .select("row", "key", "tag").collect())
     plain = Counter(tuple(r) for r in big.join(small, "key", how).select("row", "key", "tag").collect())
     assert salted == plain
+
+
+def test_salts_follow_the_exact_share_of_a_key(spark):
+    rows = spark.createDataFrame([(7 if i % 2 else 8 if i % 10 == 0 else -i,) for i in range(4000)] + [(None,)] * 1000, "key long")
+    assert joins.salts_per_key(rows, "key", 0.05, salts=100) == {7: 40, 8: 8}
+    assert joins.salts_per_key(rows.limit(0), "key") == {}
