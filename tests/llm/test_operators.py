@@ -357,6 +357,17 @@ def test_main_text_without_a_menu_on_few_pages_of_a_large_host(spark):
         i: (f"{pair}\n" if i in (1, 2) else "") + f"p{i} says q{i} r{i}" for i, _, _ in rows}
 
 
+def test_main_text_beside_a_marked_article(spark):
+    menu = "Home News Sport Culture Travel Weather Login Register"
+    page = "<h1>Headline {0}</h1><div>{1}</div><article><p>{1}<p>Story {0}</article>"
+    rows = [(i, f"http://h/{i}", page.format(i, menu)) for i in range(4)] + [(4, "http://other/", page.format(4, menu))]
+    rows += [(5, "http://nav/5", f"<div>{menu}</div>Five")] + [(i, f"http://nav/{i}", f"<nav>{menu}</nav>Page {i}") for i in (6, 7)]
+    found = main_text.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in found} == {
+        i: f"Headline {i}\n{menu}\nStory {i}" for i in range(4)} | {
+        4: f"Headline 4\n{menu}\n{menu}\nStory 4", 5: "Five", 6: "Page 6", 7: "Page 7"}
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     pages = spark.createDataFrame([], "page_id long, url string, html string")
