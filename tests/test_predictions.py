@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.ml.linalg import SparseVector
 from pyspark.sql import functions as F
 
 from jobscope import jobs
@@ -100,3 +101,12 @@ def test_forecast_follows_the_latest_level_and_weekdays(spark):
     for r in out:
         expected = 0 if r["formatted_work_type"] == "Contract" else 30 if r["forecast_date"].weekday() == 0 else 10
         assert r["predicted_postings"] == pytest.approx(expected)
+
+
+def test_skill_vectors_hold_only_the_codes_of_their_company(spark):
+    postings = spark.createDataFrame([(i, str(i % 2)) for i in range(6)], "job_id long, company_name string")
+    skills = spark.createDataFrame([(i, code) for i in range(6) for code in (["IT", "ENG"] if i % 2 else ["MGMT"])] + [(1, "HR")],
+                                   "job_id long, skill_abr string")
+    mix = {r["company_id"]: r for r in predictions.company_skill_mix(postings, skills).collect()}
+    assert {k: sorted(r["counts"].values) for k, r in mix.items()} == {0: [3.0], 1: [1.0, 3.0, 3.0]}
+    assert all(isinstance(r["counts"], SparseVector) for r in mix.values())
