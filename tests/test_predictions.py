@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.ml import Pipeline
 from pyspark.ml.linalg import SparseVector
 from pyspark.sql import functions as F
 
@@ -110,3 +111,14 @@ def test_skill_vectors_hold_only_the_codes_of_their_company(spark):
     mix = {r["company_id"]: r for r in predictions.company_skill_mix(postings, skills).collect()}
     assert {k: sorted(r["counts"].values) for k, r in mix.items()} == {0: [3.0], 1: [1.0, 3.0, 3.0]}
     assert all(isinstance(r["counts"], SparseVector) for r in mix.values())
+
+
+def test_work_type_texts_are_split_once_for_all_settings(spark, monkeypatch):
+    fitted = []
+    fit = Pipeline.fit
+    monkeypatch.setattr(Pipeline, "fit", lambda self, *args: fitted.append(self) or fit(self, *args))
+    labelled = spark.createDataFrame([(i, *(("Full-time", "days office") if i % 3 else ("Part-time", "evenings shop"))) for i in range(60)],
+                                     "job_id long, formatted_work_type string, text string")
+    model = predictions.fit_work_type_model(labelled)
+    assert len(fitted) == 1
+    assert model.transform(labelled).where("label != prediction").count() == 0
