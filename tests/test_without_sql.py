@@ -1,9 +1,11 @@
 """Queries whose results SQL cannot state exactly, checked against brute force in Python."""
 
 import itertools
+import random
 import re
 import unicodedata
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,6 +16,7 @@ from jobscope.plans import posting_reports, quality_reports
 from jobscope.plans.pay_reports import yearly_pay
 from jobscope.plans.table_checks import table_changes
 from jobscope.sources.inputs import typed
+from jobscope.sources.store import shared_folder
 from conftest import data_dir
 
 
@@ -69,6 +72,22 @@ def test_near_duplicates_match_brute_force(spark):
         assert got[k] == pytest.approx(v)
 
 
+def test_near_duplicate_search_writes_no_whole_texts(spark):
+    # made-up descriptions of 2000 random words each, and a near copy of the first
+    draw = random.Random(5)
+    texts = [" ".join(f"w{draw.randrange(10**6)}" for _ in range(2000)) for _ in range(200)]
+    rows = [(str(i), "10", "T", text) for i, text in enumerate([*texts, texts[0] + " more words"])]
+    folder = Path(shared_folder(spark).removeprefix("file:")) / "jobscope-intermediate"
+
+    def written():
+        return sum(p.stat().st_size for p in folder.rglob("*.parquet"))
+
+    before = written()
+    found = quality_reports.near_duplicate_postings(posting_rows(spark, rows)).collect()
+    assert [(r.job_id_a, r.job_id_b) for r in found] == [(0, 200)]
+    assert written() - before < 1000 * len(rows)
+
+
 def test_duplicate_descriptions_on_made_up_rows(spark):
     rows = [("1", "10", "T", "Same  text\there"), ("2", "20.0", "T", " Same text here "),
             ("3", None, "T", "Same text here"), ("3", "10", "T", "Other"), ("4", "10", "T", "Other"),
