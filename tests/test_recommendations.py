@@ -60,3 +60,24 @@ def test_many_copies_of_a_posting_recommend_each_other(spark):
     found = related_postings(spark.createDataFrame(rows, "job_id long, title string, description string")).where("job_id < 300").collect()
     assert Counter(r.job_id for r in found) == {i: 5 for i in range(300)}
     assert all(r.similarity == pytest.approx(1) for r in found)
+
+
+def test_best_postings_are_found_among_many_that_share_each_word(spark):
+    rng = np.random.default_rng(3)
+    rows = [(i, "", " ".join(f"w{w}" for w in rng.choice(60, 12, replace=False))) for i in range(3000)]
+    table = spark.createDataFrame(rows, "job_id long, title string, description string")
+    _, similar = all_similarities(table.collect())
+    best = np.sort(similar, axis=1)[:, -5:].sum()
+    assert sum(r.similarity for r in related_postings(table).collect()) >= 0.9 * best
+
+
+def test_words_beyond_the_common_ones_count_alike(spark):
+    rows = [(i, f"Clerk {i % 7}", f"office {i % 5} desk {i % 3} floor {i}") for i in range(60)] + [(99, None, "once"), (98, None, None)]
+    table = spark.createDataFrame(rows, "job_id long, title string, description string")
+    place, similar = all_similarities(table.collect())
+    for common in (0, 4, 1000):
+        found = related_postings(table, common=common).collect()
+        assert len(found) == 300
+        for r in found:
+            assert r.similarity == pytest.approx(similar[place[r.job_id], place[r.related_job_id]], abs=1e-9)
+        assert sum(r.similarity for r in found) == pytest.approx(np.sort(similar, axis=1)[:, -5:].sum())
