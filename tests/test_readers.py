@@ -1,5 +1,6 @@
 """Readers and loads: CSV quoting and rejects, JSON lines and JSON arrays."""
 
+import json
 import os
 import tempfile
 
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from jobscope import datasets as ds
 from jobscope.operators.clean import clean_json_members
 from jobscope.functions.columns import json_text
+from jobscope.sources.json_arrays import array_elements, text_to_braces
 from jobscope.sources.readers import (load_csv_dataset, parse_json_records, read_json_arrays, stage_json_arrays,
                                       stage_json_records)
 from jobscope.sources.store import TableStore
@@ -108,6 +110,36 @@ def test_array_beyond_the_size_of_one_value(spark):
     assert (result.loaded, result.rejected) == (70_000, 0)
 
 
+def test_large_arrays_are_read_in_parts(spark):
+    # made-up documents with brackets, quotes and backslashes inside strings, and with nested members
+    odd = ['},{"', "\\", '\\"}', "[{", "é\n", ""]
+    docs = [{"company_id": i, "industry": odd[i % 6] * (i % 4), "hq": {"tags": [{"n": i}, "}"], "at": {}}} for i in range(300)]
+    for indent in (None, 1):
+        folder = tempfile.mkdtemp(prefix="jobscope-parts-")
+        text = json.dumps(docs, indent=indent, ensure_ascii=False)
+        file = write(folder, "a.json", text + "\n")
+        size = os.path.getsize(file)
+        for part_bytes in (37, 1000):
+            assert text_to_braces(spark, file, part_bytes * 20).getNumPartitions() > 1
+            found = array_elements(spark, file, size, part_bytes * 20).selectExpr("to_json(raw_data)").collect()
+            assert sorted((json.loads(r[0]) for r in found), key=lambda d: d["company_id"]) == docs
+        write(folder, "b.json", '{"company_id": 1000}')
+        write(folder, "c.json", text[:-1])  # deliberately cut off
+        result = stage_json_arrays(store_for(spark), ds.COMPANY_INDUSTRIES, folder, part_bytes=9000)
+        assert (result.loaded, result.rejected) == (301, 1)
+        rows = read_json_arrays(spark, folder, ds.COMPANY_INDUSTRIES.columns, part_bytes=9000)
+        assert clean_json_members(rows, ds.COMPANY_INDUSTRIES).distinct().count() == 301
+
+
+def test_large_arrays_that_are_malformed(spark):
+    # made-up endings and elements that no array of documents has
+    body = ",".join(f'{{"company_id": {i}}}' for i in range(50))
+    for text, good in ((f"[{body}]", True), (f"[{body}", False), (f"[{body},]", False), (f"[{body}]}}", False), (f"[{body}] x", False),
+                       (f"[{body} {body}]", False), (f"[{body},,{body}]", False), (f"[{body}, 5]", False), (f"[{body}],[{body}]", False)):
+        file = write(tempfile.mkdtemp(prefix="jobscope-bad-"), "a.json", text)
+        assert (array_elements(spark, file, len(text), 300) is not None) == good, text[-20:]
+
+
 def test_number_text_has_no_exponent(spark):
     numbers = {"1e7": "10000000", "1e-7": "0.0000001", "-2.50e1": "-25", "1.5": "1.5", "0e3": "0", "1e21": "1000000000000000000000",
                "100": "100", "1.25E2": "125", '"1e7"': "1e7"}
